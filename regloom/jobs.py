@@ -19,9 +19,13 @@ from regloom.operators import integrity as Q
 from regloom.operators import links as L
 from regloom.operators import matching as M
 from regloom.operators import units as U
+from regloom.plans import cycle as CY
 from regloom.plans.period import PeriodPlan
+from regloom.session import run_dir
+from regloom.sources import cell_files as CF
 from regloom.sources import extracts as X
 from regloom.sources import feed as FD
+from regloom.sources import snapshots as S
 from regloom.sources.tables import InputTables
 
 #: The period the jobs assemble when none is given.
@@ -461,3 +465,70 @@ def reporting_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reporting-unit / local-unit link pairs present on one side only."""
     return Q.reporting_link_mismatches(_plan(spark, data_dir).cells)
 
+
+
+# -- whole period -----------------------------------------------------------------------------
+def period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births, returns, disappearances and changed references per legal unit."""
+    return CY.period_changes(_plan(spark, data_dir))
+
+
+def assemble_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the period's five tables without publishing; returns their sizes.
+
+    The shared steps are written to a run folder first so each table is
+    built from them once.
+    """
+    plan = _plan(spark, data_dir).materialize(f"{run_dir(spark, 'assemble_period')}/steps")
+    frames = [df.agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in plan.outputs().items()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def add_calculated_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole period job: assemble, check ids, publish; returns what was published."""
+    work = run_dir(spark, "add_calculated_period")
+    plan = _plan(spark, data_dir).materialize(f"{work}/steps")
+    root = f"{work}/register"
+    CY.publish_assembled(spark, root, plan)
+    return S.published_counts(spark, root, [plan.period])
+
+
+def rerun_creates_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble the period, then again on its own output; count what the rerun adds."""
+    return CY.rerun_counts(spark, _tables(spark, data_dir).as_dict(), PERIOD,
+                           run_dir(spark, "rerun_creates_nothing"))
+
+
+def publish_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored register tables unchanged as one period; returns counts."""
+    t = _tables(spark, data_dir)
+    root = f"{run_dir(spark, 'publish_period')}/register"
+    S.publish_period(spark, root, PERIOD, {
+        name: t[CY.STORED_NAME[name]] for name in CY.STORED_NAME})
+    return S.published_counts(spark, root, [PERIOD])
+
+
+def extract_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate both extracts; write valid rows and the quarantine; return the quarantine."""
+    t = _tables(spark, data_dir)
+    paye, vat, quarantine = X.quarantine_extracts(t["paye_extract"], t["vat_extract"])
+    out = run_dir(spark, "extract_quarantine")
+    quarantine.write.parquet(f"{out}/quarantine")
+    paye.write.parquet(f"{out}/paye_extract")
+    vat.write.parquet(f"{out}/vat_extract")
+    return spark.read.parquet(f"{out}/quarantine")
+
+
+def write_key_ranges(spark: SparkSession, data_dir: str,
+                     splits=("ENT~", "LEU~", "LOU~", "PAYE~", "REU~", "VAT~")) -> DataFrame:
+    """Write the current link cells into one sorted folder per key range; read back."""
+    out = f"{run_dir(spark, 'write_key_ranges')}/links"
+    cells = _plan(spark, data_dir).cells.select("row_key", "qualifier", "value")
+    CF.write_key_ranges(cells, out, splits)
+    return spark.read.parquet(out).select(F.col("bucket").cast("int").alias("bucket"),
+                                          "row_key", "qualifier", "value")

@@ -251,6 +251,25 @@ class PeriodPlan:
         """(link cells to write, colliding cells)."""
         return E.link_cells(self.edges)
 
+    #: Steps written out by ``materialize``, in dependency order.
+    MATERIALIZED = ("units", "ids", "measures", "all_enterprises", "all_legal_units",
+                    "all_reporting_units", "all_local_units")
+
+    def materialize(self, folder: str) -> "PeriodPlan":
+        """Write the shared steps as tables under ``folder`` and read them back.
+
+        Later outputs then scan those tables instead of recomputing the
+        matching, measures and unit assembly once per output, and the lineage
+        each output carries is cut at the written tables.  ``folder`` should
+        be in the session's shared folder.
+        """
+        for name in self.MATERIALIZED:
+            df = getattr(self, name)
+            path = f"{folder.rstrip('/')}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            self.__dict__[name] = df.sparkSession.read.parquet(path)
+        return self
+
     def outputs(self) -> dict[str, DataFrame]:
         """The five tables of the period, by published table name."""
         return {
