@@ -17,5 +17,11 @@ def _load() -> dict[str, str]:
     return {p.stem: p.read_text() for p in sorted(_ROOT.rglob("*.sql"))}
 
 
-#: Job name -> SQL text.
-ORACLE_SQL = _load()
+_ALL = _load()
+
+#: Jobs whose minted ids are open: their SQL leaves those ids null, so tests
+#: compare every other column (rows are matched on the fixed key).
+PARTIAL_SQL = {name: _ALL[name] for name in ("admin_measures",) if name in _ALL}
+
+#: Job name -> SQL text, for jobs whose whole output the SQL states.
+ORACLE_SQL = {name: sql for name, sql in _ALL.items() if name not in PARTIAL_SQL}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as _dt
 import os
+from collections import Counter
 import tempfile
 
 import duckdb
@@ -36,6 +38,8 @@ def spark() -> SparkSession:
 
 
 def _norm(v):
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Row):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
@@ -66,7 +70,9 @@ def duck_rows(sql: str, data_dir: str, columns=None) -> list[tuple]:
 
 
 def assert_same(actual: list, expected: list) -> None:
-    assert len(actual) == len(expected), (len(actual), len(expected))
-    extra = [r for r in actual if r not in set(expected)]
-    missing = [r for r in expected if r not in set(actual)]
-    assert not extra and not missing, {"extra": extra[:5], "missing": missing[:5]}
+    """Equal as multisets of rows."""
+    got, want = Counter(actual), Counter(expected)
+    extra = list((got - want).elements())
+    missing = list((want - got).elements())
+    assert not extra and not missing, {"extra": extra[:5], "missing": missing[:5],
+                                       "sizes": (len(actual), len(expected))}
