@@ -9,11 +9,13 @@
     enterprises -> missing reporting units -> missing local units
     feed + units -> edges -> link cells
 
-Every step is a lazily built DataFrame, created once per plan and shared by
-all outputs, so a query over any output reuses the same scans and exchanges.
-Ids minted in the period are hashes of the period and a source key, which
-makes every output agree with every other without caching, and makes a
-recomputed partition give the same ids.
+Every step is a DataFrame built once per plan.  Steps that many later steps
+read (feed units with their erns, the measures, the enterprise and
+reporting-unit tables) are written as tables in a work folder in the shared
+folder and read back, so they are computed once however many outputs read
+them.  Ids minted in the period are hashes of the period and a source key,
+which makes every output agree with every other, and makes a recomputed
+partition give the same ids.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from regloom.operators import matching as M
 from regloom.operators import measures as Me
 from regloom.operators import units as U
 from regloom.operators.geography import RegionLookup
+from regloom.session import run_dir
 from regloom.sources.extracts import read_paye, read_vat
 
 PRN_FORMAT = r"^0\.[0-9]{9}$"
@@ -43,10 +46,37 @@ class PeriodPlan:
     """
 
     def __init__(self, tables: dict[str, DataFrame], period: str,
-                 lookup: RegionLookup | None = None):
+                 lookup: RegionLookup | None = None, reuse: str = "tables",
+                 work_dir: str | None = None):
         self.t = tables
         self.period = period
         self._lookup = lookup
+        self.reuse = reuse
+        self._work_dir = work_dir
+
+    @property
+    def work_dir(self) -> str:
+        """Folder (in the session's shared folder) for this plan's written steps."""
+        if self._work_dir is None:
+            spark = self.t["unit_feed"].sparkSession
+            self._work_dir = run_dir(spark, f"period-{self.period}")
+        return self._work_dir
+
+    def _shared(self, name: str, df: DataFrame) -> DataFrame:
+        """A step that several later steps read.
+
+        With ``reuse='tables'`` it is computed once, written as a Parquet
+        table in the plan's work folder and read back, so each reader scans
+        the table (with column pruning and filter pushdown) instead of
+        recomputing the step, and the lineage is cut there: a lost executor
+        costs a re-read, not a recomputation.  ``reuse='none'`` keeps the step
+        lazy.
+        """
+        if self.reuse != "tables":
+            return df
+        path = f"{self.work_dir.rstrip('/')}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # -- inputs ----------------------------------------------------------------
     @cached_property
@@ -67,10 +97,23 @@ class PeriodPlan:
     def vat(self) -> DataFrame:
         return read_vat(self.t["vat_extract"])
 
+    @cached_property
+    def members(self) -> DataFrame:
+        """One row per feed id with its enterprise.
+
+        Columns: ubrn, id, the feed's columns, ern (matched or minted) and
+        new_ern.  Repeated ids collapse to one unit; the ern comes from the
+        current p_ENT cell of the unit's legal-unit link row.
+        """
+        units = M.feed_units(self.t["unit_feed"])
+        matched = M.match_legal_units(units.select("ubrn"), L.legal_unit_parents(self.cells))
+        ids = M.assign_ids(matched.drop("matched"), self.period)
+        return self._shared("members", units.join(ids, "ubrn"))
+
     @cached_property
     def units(self) -> DataFrame:
         """One row per feed id (ubrn, id and the feed's columns)."""
-        return M.feed_units(self.t["unit_feed"])
+        return self.members.drop("ern", "new_ern")
 
     @cached_property
     def registered_erns(self) -> DataFrame:
@@ -80,18 +123,15 @@ class PeriodPlan:
     # -- matching and ids ------------------------------------------------------
     @cached_property
     def matched(self) -> DataFrame:
-        """(ubrn, ern, matched) for each feed unit."""
-        return M.match_legal_units(self.units.select("ubrn"), L.legal_unit_parents(self.cells))
+        """(ubrn, ern, matched) for each feed unit; ern is null when unmatched."""
+        return self.members.select(
+            "ubrn", F.when(~F.col("new_ern"), F.col("ern")).alias("ern"),
+            (~F.col("new_ern")).alias("matched"))
 
     @cached_property
     def ids(self) -> DataFrame:
         """(ubrn, ern, new_ern): matched erns kept, minted ones for the rest."""
-        return M.assign_ids(self.matched.drop("matched"), self.period)
-
-    @cached_property
-    def members(self) -> DataFrame:
-        """Feed units with their enterprise: ubrn, id, ern, new_ern and feed columns."""
-        return self.units.join(self.ids, "ubrn")
+        return self.members.select("ubrn", "ern", "new_ern")
 
     @cached_property
     def births(self) -> DataFrame:
@@ -103,7 +143,7 @@ class PeriodPlan:
     @cached_property
     def measures(self) -> DataFrame:
         """Admin measures, one row per enterprise of the feed."""
-        return Me.admin_measures(self.members, self.paye, self.vat)
+        return self._shared("measures", Me.admin_measures(self.members, self.paye, self.vat))
 
     @cached_property
     def vat_refs(self) -> DataFrame:
@@ -156,7 +196,7 @@ class PeriodPlan:
                .select(*ENTERPRISE, "founder_ubrn"))
         stored = self.refreshed_enterprises.withColumn(
             "founder_ubrn", F.lit(None).cast("string"))
-        return stored.unionByName(new)
+        return self._shared("all_enterprises", stored.unionByName(new))
 
     @cached_property
     def enterprise_measures(self) -> DataFrame:
@@ -216,7 +256,9 @@ class PeriodPlan:
     @cached_property
     def all_reporting_units(self) -> DataFrame:
         stored = self.lookup.assign(self.stored_reporting_units.drop("region"))
-        return stored.select(*REPORTING_UNIT).unionByName(self.missing_reporting_units)
+        return self._shared(
+            "all_reporting_units",
+            stored.select(*REPORTING_UNIT).unionByName(self.missing_reporting_units))
 
     @cached_property
     def missing_local_units(self) -> DataFrame:
@@ -251,23 +293,25 @@ class PeriodPlan:
         """(link cells to write, colliding cells)."""
         return E.link_cells(self.edges)
 
-    #: Steps written out by ``materialize``, in dependency order.
-    MATERIALIZED = ("units", "ids", "measures", "all_enterprises", "all_legal_units",
+    #: Steps ``materialize`` writes, in dependency order.
+    MATERIALIZED = ("members", "measures", "all_enterprises", "all_legal_units",
                     "all_reporting_units", "all_local_units")
 
-    def materialize(self, folder: str) -> "PeriodPlan":
-        """Write the shared steps as tables under ``folder`` and read them back.
+    def materialize(self, folder: str | None = None) -> "PeriodPlan":
+        """Write every shared step and unit table as a table and read it back.
 
-        Later outputs then scan those tables instead of recomputing the
-        matching, measures and unit assembly once per output, and the lineage
-        each output carries is cut at the written tables.  ``folder`` should
-        be in the session's shared folder.
+        Jobs that write all five outputs call this first, so each output is
+        built from written tables rather than recomputing the matching,
+        measures and unit assembly once per output.  ``folder`` should be in
+        the session's shared folder; by default the plan's work folder is used.
         """
+        if folder is not None:
+            self._work_dir = folder
+        self.reuse = "tables"
         for name in self.MATERIALIZED:
             df = getattr(self, name)
-            path = f"{folder.rstrip('/')}/{name}"
-            df.write.mode("errorifexists").parquet(path)
-            self.__dict__[name] = df.sparkSession.read.parquet(path)
+            if name in ("all_legal_units", "all_local_units"):
+                self.__dict__[name] = self._shared(name, df)
         return self
 
     def outputs(self) -> dict[str, DataFrame]:
