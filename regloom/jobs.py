@@ -377,6 +377,18 @@ def measure_patch(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.measure_patch(measures)
 
 
+def local_unit_employee_patch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refreshed PAYE employees of each stored local unit's enterprise as patch cells."""
+    plan = _plan(spark, data_dir)
+    measures = plan.measures.join(plan.registered_erns, "ern", "left_semi")
+    return C.local_unit_employee_patch(plan.t["local_unit_register"], measures)
+
+
+def enterprise_key_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored enterprise row keys split in either key layout."""
+    return C.split_enterprise_keys(_tables(spark, data_dir)["enterprise_register"])
+
+
 def retain_columns(spark: SparkSession, data_dir: str,
                    keep=("ern", "prn", "name", "postcode", "sic07", "legal_status",
                          "working_props")) -> DataFrame:

@@ -111,6 +111,37 @@ def measure_patch(measures: DataFrame) -> DataFrame:
             .where(F.col("value").isNotNull()))
 
 
+def local_unit_employee_patch(local_units: DataFrame, measures: DataFrame) -> DataFrame:
+    """Each local unit's ``employees`` cell set to its enterprise's PAYE employees.
+
+    One cell per stored local unit whose enterprise has a non-null refreshed
+    paye_empees, under the local unit's own key 'reversed ern~lurn'.
+    """
+    empees = measures.where(F.col("paye_empees").isNotNull()).select("ern", "paye_empees")
+    return (local_units.select("ern", "lurn").join(empees, "ern")
+            .select(unit_key("ern", "lurn").alias("row_key"),
+                    F.lit("employees").alias("qualifier"),
+                    F.col("paye_empees").cast("string").alias("value")))
+
+
+def split_enterprise_keys(enterprise_register: DataFrame) -> DataFrame:
+    """Split enterprise row keys in the current ('rev ern') or older ('rev ern~period') layout.
+
+    Adds layout, ern (first part reversed), period and key_agrees (the key's
+    ern equals the stored ern); anything else is 'invalid' with null parts.
+    """
+    parts = F.split(F.col("row_key"), "~", -1)
+    n = F.size(parts)
+    valid = n.isin(1, 2) & (parts[0] != "")
+    key_ern = F.when(valid, F.reverse(parts[0]))
+    return enterprise_register.select(
+        "row_key",
+        F.when(~valid, "invalid").when(n == 1, "current").otherwise("older").alias("layout"),
+        key_ern.alias("ern"),
+        F.when(valid & (n == 2), parts[1]).alias("period"),
+        F.coalesce(key_ern == F.col("ern"), F.lit(False)).alias("key_agrees"))
+
+
 def retain_columns(cells: DataFrame, keep) -> DataFrame:
     """Only the cells whose qualifier is on the keep-list (case-sensitive)."""
     return cells.where(F.col("qualifier").isin(list(keep)))
