@@ -49,9 +49,11 @@ def parent_enterprises(enterprise_register: DataFrame, local_unit_register: Data
 def childless_enterprises(enterprise_register: DataFrame, local_unit_register: DataFrame,
                           cells: DataFrame) -> DataFrame:
     """Registered erns with neither a linked legal unit nor a local unit."""
+    # Parents are reduced to distinct erns first: a very large enterprise then
+    # reaches the anti joins as one row, not as all of its units.
     return (registered_erns(enterprise_register)
-            .join(linked_legal_units(cells).select("ern"), "ern", "left_anti")
-            .join(local_unit_register.select("ern"), "ern", "left_anti"))
+            .join(linked_legal_units(cells).select("ern").distinct(), "ern", "left_anti")
+            .join(local_unit_register.select("ern").distinct(), "ern", "left_anti"))
 
 
 def orphan_legal_units(enterprise_register: DataFrame, cells: DataFrame) -> DataFrame:
