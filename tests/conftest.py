@@ -41,7 +41,7 @@ def _norm(v):
     if isinstance(v, _dt.datetime) and v.tzinfo is not None:
         return v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, Row):
-        return tuple(_norm(x) for x in v)
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((_norm(k), _norm(x)) for k, x in v.items()))
     if isinstance(v, (list, tuple)):
