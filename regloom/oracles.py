@@ -19,9 +19,17 @@ def _load() -> dict[str, str]:
 
 _ALL = _load()
 
-#: Jobs whose minted ids are open: their SQL leaves those ids null, so tests
-#: compare every other column (rows are matched on the fixed key).
-PARTIAL_SQL = {name: _ALL[name] for name in ("admin_measures",) if name in _ALL}
+#: Jobs with open columns, and those columns.  A column marked 'minted' is
+#: null in the SQL where the job mints an id ('N' + 17 characters); one
+#: marked 'any' is not stated by the SQL at all.  Tests blank those values in
+#: the job's output and compare the rest.
+OPEN_COLUMNS = {
+    "admin_measures": {"ern": "minted"},
+    "enterprise_measures": {"ern": "minted"},
+    "new_enterprises": {"ern": "minted", "prn": "any"},
+}
+
+PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}
 
 #: Job name -> SQL text, for jobs whose whole output the SQL states.
 ORACLE_SQL = {name: sql for name, sql in _ALL.items() if name not in PARTIAL_SQL}

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from regloom import jobs
-from regloom.oracles import PARTIAL_SQL
+from regloom.oracles import OPEN_COLUMNS, PARTIAL_SQL
 
 from conftest import assert_same, duck_rows, odd_dir, rows_of, sample_dir
 
@@ -25,3 +25,15 @@ def test_admin_measures_match_sql(spark, where):
     expected = [r for r in duck_rows(PARTIAL_SQL["admin_measures"], data_dir,
                                      ["founder_ubrn", "ern"]) if r[1] is not None]
     assert_same(rows_of(fixed, ["founder_ubrn", "ern"]), expected)
+
+
+@pytest.mark.parametrize("name", sorted(n for n in PARTIAL_SQL if n != "admin_measures"))
+@pytest.mark.parametrize("where", ["sample", "odd"])
+def test_jobs_with_minted_ids_match_sql_elsewhere(spark, name, where):
+    data_dir = sample_dir() if where == "sample" else odd_dir()
+    df = getattr(jobs, name)(spark, data_dir)
+    for col, rule in OPEN_COLUMNS[name].items():
+        blank = F.lit(None).cast(df.schema[col].dataType)
+        df = df.withColumn(col, blank if rule == "any" else
+                           F.when(~F.col(col).rlike(r"^N[0-9A-Z]{17}$"), F.col(col)))
+    assert_same(rows_of(df), duck_rows(PARTIAL_SQL[name], data_dir, df.columns))
