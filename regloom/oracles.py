@@ -27,6 +27,7 @@ OPEN_COLUMNS = {
     "admin_measures": {"ern": "minted"},
     "enterprise_measures": {"ern": "minted"},
     "new_enterprises": {"ern": "minted", "prn": "any"},
+    "new_legal_units": {"ern": "minted", "prn": "any"},
 }
 
 PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}
