@@ -26,7 +26,7 @@ from regloom.sources import cell_files as CF
 from regloom.sources import extracts as X
 from regloom.sources import feed as FD
 from regloom.sources import snapshots as S
-from regloom.sources.tables import InputTables
+from regloom.sources.tables import InputTables, rows_with_key_matching, rows_with_key_prefix
 
 #: The period the jobs assemble when none is given.
 PERIOD = "202406"
@@ -331,16 +331,14 @@ def retract_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_link_prefix(spark: SparkSession, data_dir: str, prefix: str = "ENT~") -> DataFrame:
     """Stored link cells whose row key starts with ``prefix`` (all versions)."""
     cells = _tables(spark, data_dir)["link_cells"]
-    return cells.where(F.col("row_key").startswith(prefix)).select(
-        "row_key", "qualifier", "value", "ts")
+    return rows_with_key_prefix(cells, prefix).select("row_key", "qualifier", "value", "ts")
 
 
 def scan_link_regex(spark: SparkSession, data_dir: str,
                     pattern: str = r"^(LEU|LOU)~[0-9]+$") -> DataFrame:
     """Stored link cells whose whole row key matches ``pattern`` (all versions)."""
     cells = _tables(spark, data_dir)["link_cells"]
-    return cells.where(F.col("row_key").rlike(f"^(?:{pattern})$")).select(
-        "row_key", "qualifier", "value", "ts")
+    return rows_with_key_matching(cells, pattern).select("row_key", "qualifier", "value", "ts")
 
 
 # -- cells ---------------------------------------------------------------------------------------

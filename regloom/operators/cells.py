@@ -11,9 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regloom.config import ADDRESS, ENTERPRISE_READ, MEASURES
+from regloom.config import (ADDRESS, ENTERPRISE_READ, LEGAL_UNIT, LOCAL_UNIT, MEASURES,
+                            REPORTING_UNIT)
 from regloom.functions.text import is_blank, unit_key
-from regloom.operators.units import existing_enterprises
+from regloom.operators.units import (existing_enterprises, existing_legal_units,
+                                     existing_local_units, existing_reporting_units)
 
 
 def _cells(df: DataFrame, row_key, mandatory: dict, optional, keep_blank: bool = False
@@ -62,6 +64,21 @@ def enterprises_from_cells(cells: DataFrame) -> DataFrame:
     return existing_enterprises(pivot_cells(cells, ENTERPRISE_READ))
 
 
+def legal_units_from_cells(cells: DataFrame) -> DataFrame:
+    """Typed legal units rebuilt from cells; the ern comes from the row key."""
+    return existing_legal_units(pivot_cells(cells, [c for c in LEGAL_UNIT if c != "ern"]))
+
+
+def reporting_units_from_cells(cells: DataFrame) -> DataFrame:
+    """Typed reporting units rebuilt from cells."""
+    return existing_reporting_units(pivot_cells(cells, REPORTING_UNIT))
+
+
+def local_units_from_cells(cells: DataFrame) -> DataFrame:
+    """Typed local units rebuilt from cells."""
+    return existing_local_units(pivot_cells(cells, LOCAL_UNIT))
+
+
 def enterprise_cells(enterprise_register: DataFrame) -> DataFrame:
     """Enterprise rows as cells under the key 'reversed ern'.
 

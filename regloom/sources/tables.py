@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regloom.config import INPUT_TABLES
 
@@ -29,3 +30,36 @@ class InputTables:
 
     def as_dict(self) -> dict[str, DataFrame]:
         return {name: self[name] for name in INPUT_TABLES}
+
+
+def read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A delivered CSV extract with a header, every column read as text.
+
+    Typing happens afterwards (``regloom.sources.extracts``), so a bad value
+    becomes null instead of failing the read.
+    """
+    return spark.read.option("header", True).option("inferSchema", False).csv(path)
+
+
+def read_lookup_csv(spark: SparkSession, path: str, code: str = "pcds",
+                    region: str = "rgn") -> DataFrame:
+    """A postcode lookup CSV as (pcds, rgn)."""
+    return read_text_csv(spark, path).select(F.col(code).alias("pcds"),
+                                             F.col(region).alias("rgn"))
+
+
+def read_lookup_table(spark: SparkSession, table: str, code: str, region: str = "gor"
+                      ) -> DataFrame:
+    """A postcode lookup kept as a catalog table, as (pcds, rgn)."""
+    return spark.table(table).select(F.col(code).cast("string").alias("pcds"),
+                                     F.col(region).cast("string").alias("rgn"))
+
+
+def rows_with_key_prefix(df: DataFrame, prefix: str) -> DataFrame:
+    """Rows whose row_key starts with ``prefix``; the filter reaches the Parquet scan."""
+    return df.where(F.col("row_key").startswith(prefix))
+
+
+def rows_with_key_matching(df: DataFrame, pattern: str) -> DataFrame:
+    """Rows whose whole row_key matches the regular expression ``pattern``."""
+    return df.where(F.col("row_key").rlike(f"^(?:{pattern})$"))
