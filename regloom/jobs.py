@@ -296,8 +296,12 @@ def local_unit_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The period's link cells (collisions are left out and reported separately)."""
-    return _plan(spark, data_dir).link_cells[0]
+    """Write the period's link cells and, apart, the colliding ones; return the written cells."""
+    out = run_dir(spark, "link_cell_export")
+    cells, collisions = _plan(spark, data_dir).link_cells
+    collisions.write.parquet(f"{out}/collisions")
+    cells.write.parquet(f"{out}/links")
+    return spark.read.parquet(f"{out}/links")
 
 
 # -- stored links ------------------------------------------------------------------------------

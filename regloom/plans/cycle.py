@@ -73,6 +73,9 @@ def publish_assembled(spark: SparkSession, root: str, plan: PeriodPlan) -> str:
     attempt = S.begin_publish(spark, root, plan.period)
     for name, df in plan.outputs().items():
         S.write_table(root, name, plan.period, attempt, df)
+    # link cells that two edges give different values are kept out of the
+    # links table and written beside the attempt for inspection
+    S.write_table(root, "_link_collisions", plan.period, attempt, plan.link_cells[1])
     staged = {name: spark.read.parquet(S.table_path(root, name, plan.period, attempt))
               for name in PUBLISHED_TABLES}
     dups = duplicate_ids(staged).limit(20).collect()

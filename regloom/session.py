@@ -28,6 +28,20 @@ RECOMMENDED_CONF = {
 }
 
 
+#: Starting points for a register of tens of terabytes on a large cluster:
+#: many initial shuffle partitions that adaptive execution coalesces to about
+#: 256 MB each, 256 MB input splits, and skew splitting for partitions five
+#: times the median.  Broadcasts stay at Spark's size check; the postcode
+#: lookups are broadcast only after their own row-count check.
+LARGE_REGISTER_CONF = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
+
 def build_session(master: str = "local[*]", app_name: str = "regloom",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
