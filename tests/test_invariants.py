@@ -84,3 +84,27 @@ def test_rerun_on_own_output_creates_nothing(spark):
     out = {r.table_name: r.new_units for r in jobs.rerun_creates_nothing(spark, odd_dir()).collect()}
     assert out == {"enterprise": 0, "legal_unit": 0, "reporting_unit": 0, "local_unit": 0,
                    "links": 0}
+
+
+def test_fault_samples_show_up_to_fifty_per_check(spark):
+    totals = {r.metric: r.total for r in jobs.data_integrity_report(spark, odd_dir()).collect()}
+    samples = jobs.fault_samples(spark, odd_dir())
+    got = {r.check: r["count"] for r in samples.groupBy("check").count().collect()}
+    for check in ("broken_keys", "childless_enterprises", "orphan_legal_units",
+                  "orphan_local_units"):
+        assert got.get(check, 0) == min(50, totals[check])
+    assert samples.distinct().count() == samples.count()
+
+
+def test_key_range_folders_are_sorted(spark):
+    import glob
+    import pyarrow.parquet as pq
+    written = jobs.write_key_ranges(spark, odd_dir())
+    root = written.inputFiles()[0].split("/bucket=")[0].replace("file:", "")
+    for folder in sorted(glob.glob(f"{root}/bucket=*")):
+        keys = []
+        for f in sorted(glob.glob(f"{folder}/part-*.parquet")):
+            t = pq.read_table(f, columns=["row_key", "qualifier"])
+            keys.extend((a.encode(), b.encode()) for a, b in
+                        zip(t.column("row_key").to_pylist(), t.column("qualifier").to_pylist()))
+        assert keys == sorted(keys)
