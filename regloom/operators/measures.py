@@ -98,16 +98,6 @@ def standard_turnover(refs: DataFrame, vat: DataFrame) -> DataFrame:
             .groupBy("ern").agg(F.sum("turnover").alias("std_turnover")))
 
 
-def vat_group_members(refs: DataFrame, weights: DataFrame) -> DataFrame:
-    """(vat_group, ern, weight, enterprises, weight_sum, rep_turnover, representatives).
-
-    One row per enterprise holding a group; ``weights`` is (ern, weight).
-    """
-    members = (refs.select("vat_group", "ern").distinct()
-               .join(weights, "ern", "left"))
-    return members
-
-
 def group_statistics(group_members: DataFrame, reps: DataFrame) -> DataFrame:
     """(vat_group, enterprises, weight_sum, rep_turnover, representatives) per held group."""
     sizes = group_members.groupBy("vat_group").agg(
@@ -133,7 +123,7 @@ def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame) -> Data
     A share is rep_turnover * weight / weight_sum in 38-digit decimals,
     truncated toward zero; it is null when any part is null or the sum is 0.
     """
-    members = vat_group_members(refs, weights)
+    members = refs.select("vat_group", "ern").distinct().join(weights, "ern", "left")
     stats = group_statistics(members, reps)
     joined = members.join(stats.select("vat_group", "enterprises", "weight_sum", "rep_turnover"),
                           "vat_group")

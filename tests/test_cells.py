@@ -6,7 +6,7 @@ import pytest
 
 from regloom import jobs
 from regloom.operators import cells as C
-from regloom.sources.tables import read_lookup_csv, read_text_csv
+from regloom.sources.tables import read_lookup_csv, read_lookup_table, read_text_csv
 
 from conftest import assert_same, odd_dir, rows_of, sample_dir
 
@@ -34,3 +34,11 @@ def test_text_csv_extracts_keep_values_as_text(spark, tmp_path):
     lk = tmp_path / "geo.csv"
     lk.write_text("pcds,rgn,other\nQA1 1AA,R1,z\n")
     assert [tuple(r) for r in read_lookup_csv(spark, str(lk)).collect()] == [("QA1 1AA", "R1")]
+
+
+def test_catalog_lookup_is_renamed(spark):
+    # made-up lookup rows for the test
+    spark.createDataFrame([("QA1", "R1", 3)], "postcodeout string, gor string, n int") \
+        .createOrReplaceTempView("outward_lookup_test")
+    rows = read_lookup_table(spark, "outward_lookup_test", "postcodeout").collect()
+    assert [tuple(r) for r in rows] == [("QA1", "R1")]
