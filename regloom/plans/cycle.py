@@ -97,6 +97,20 @@ def write_stored(spark: SparkSession, folder: str, plan: PeriodPlan,
     return out
 
 
+def rerun(spark: SparkSession, tables: dict[str, DataFrame], period: str, folder: str
+          ) -> tuple[PeriodPlan, PeriodPlan]:
+    """Assemble a period, then again on its own output with the same feed.
+
+    The first run's outputs are written in the stored layout under
+    ``folder`` and stand in for the register of the second run.
+    """
+    first = PeriodPlan(tables, period).materialize(f"{folder}/first-steps")
+    written_at = _dt.datetime(int(period[:4]), int(period[4:]), 1)
+    again = dict(tables)
+    again.update(write_stored(spark, f"{folder}/first", first, written_at))
+    return first, PeriodPlan(again, period, lookup=first.lookup)
+
+
 def rerun_counts(spark: SparkSession, tables: dict[str, DataFrame], period: str,
                  folder: str) -> DataFrame:
     """Assemble twice, the second time on the first run's output; count what is new.
@@ -104,24 +118,17 @@ def rerun_counts(spark: SparkSession, tables: dict[str, DataFrame], period: str,
     One row per unit table with the units of the second output whose id is
     absent from the first, and one row for links with the new edges.
     """
-    first = PeriodPlan(tables, period).materialize(f"{folder}/first-steps")
-    written_at = _dt.datetime(int(period[:4]), int(period[4:]), 1)
-    stored = write_stored(spark, f"{folder}/first", first, written_at)
+    first, second = rerun(spark, tables, period, folder)
     first_out = {name: spark.read.parquet(f"{folder}/first/{STORED_NAME[name]}")
                  for name in ID_COLUMN}
-    again = dict(tables)
-    again.update(stored)
-    second = PeriodPlan(again, period, lookup=first.lookup)
-    second_edges = second.edges
-    first_edges = first.edges
     rows = []
     for name, col in ID_COLUMN.items():
-        out2 = second.outputs()[name]
-        new = out2.select(col).join(first_out[name].select(col), col, "left_anti")
+        new = (second.outputs()[name].select(col)
+               .join(first_out[name].select(col), col, "left_anti"))
         rows.append(new.agg(F.count(F.lit(1)).alias("new_units"))
                     .select(F.lit(name).alias("table_name"), "new_units"))
-    new_edges = second_edges.distinct().join(
-        first_edges.distinct(), ["parent_type", "parent_id", "child_type", "child_id"],
+    new_edges = second.edges.distinct().join(
+        first.edges.distinct(), ["parent_type", "parent_id", "child_type", "child_id"],
         "left_anti")
     rows.append(new_edges.agg(F.count(F.lit(1)).alias("new_units"))
                 .select(F.lit("links").alias("table_name"), "new_units"))

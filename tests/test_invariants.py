@@ -86,6 +86,21 @@ def test_rerun_on_own_output_creates_nothing(spark):
                    "links": 0}
 
 
+def test_rerun_keeps_measures_regions_and_employment(spark):
+    import tempfile
+    from regloom.plans.cycle import rerun
+    from regloom.config import MEASURES
+    tables = InputTables(spark, odd_dir()).as_dict()
+    first, second = rerun(spark, tables, "202406", tempfile.mkdtemp(prefix="regloom-rerun-"))
+    cols = ["ern", *MEASURES, "region", "working_props", "employment"]
+    a = first.all_enterprises.select(*cols)
+    b = second.all_enterprises.select(*cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    r1 = first.all_reporting_units.select("rurn", "region", "employment")
+    r2 = second.all_reporting_units.select("rurn", "region", "employment")
+    assert r1.exceptAll(r2).count() == 0 and r2.exceptAll(r1).count() == 0
+
+
 def test_fault_samples_show_up_to_fifty_per_check(spark):
     totals = {r.metric: r.total for r in jobs.data_integrity_report(spark, odd_dir()).collect()}
     samples = jobs.fault_samples(spark, odd_dir())
