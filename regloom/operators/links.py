@@ -137,7 +137,7 @@ def malformed_link_cells(cells: DataFrame) -> DataFrame:
     types = list(UNIT_TYPES)
     key_type = F.substring_index(F.col("row_key"), "~", 1)
     q = F.col("qualifier")
-    problem = (F.when(~F.col("row_key").contains("~") | ~key_type.isin(types), "bad_key")
+    problem = (F.when(~key_type.isin(types), "bad_key")
                .when(q.startswith("c_"), F.when(~F.col("value").isin(types), "bad_child"))
                .when(q.startswith("p_"),
                      F.when(~F.substring(q, 3, 1 << 30).isin(types), "bad_parent"))

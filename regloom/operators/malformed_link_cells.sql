@@ -14,8 +14,7 @@ WITH cur AS (
 )
 SELECT row_key, qualifier, value, problem FROM (
     SELECT row_key, qualifier, value,
-           CASE WHEN strpos(row_key, '~') = 0
-                  OR split_part(row_key, '~', 1) NOT IN ('ENT','LEU','REU','LOU','CH','VAT','PAYE')
+           CASE WHEN split_part(row_key, '~', 1) NOT IN ('ENT','LEU','REU','LOU','CH','VAT','PAYE')
                 THEN 'bad_key'
                 WHEN starts_with(qualifier, 'c_') THEN
                      CASE WHEN value NOT IN ('ENT','LEU','REU','LOU','CH','VAT','PAYE') THEN 'bad_child' END
