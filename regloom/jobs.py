@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.config import MEASURES
+from regloom.config import DEFAULT_POSTCODE, MEASURES
 from regloom.operators import cells as C
 from regloom.operators import edges as E
 from regloom.operators import geography as G
@@ -141,7 +141,7 @@ def derive_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = (unmatched.join(plan.measures.select("ern", "paye_empees"), "ern", "left")
             .select("ubrn", M.working_proprietors("legal_status").alias("working_props"),
                     "paye_empees",
-                    F.coalesce(F.col("post_code"), F.lit("XZ9 9XX")).alias("postcode")))
+                    F.coalesce(F.col("post_code"), F.lit(DEFAULT_POSTCODE)).alias("postcode")))
     rows = rows.withColumn("employment", U.employment())
     return (plan.lookup.assign(rows, tier="tier")
             .select("ubrn", "working_props", "paye_empees", "employment", "region", "tier"))
