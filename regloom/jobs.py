@@ -295,6 +295,13 @@ def local_unit_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.local_unit_edges(_plan(spark, data_dir).all_local_units)
 
 
+def shared_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company, VAT and PAYE references held by more than one feed legal unit."""
+    plan = _plan(spark, data_dir)
+    return E.shared_references(E.union_edges(
+        E.company_edges(plan.units), E.vat_edges(plan.units), E.paye_edges(plan.units)))
+
+
 def link_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the period's link cells and, apart, the colliding ones; return the written cells."""
     out = run_dir(spark, "link_cell_export")

@@ -88,3 +88,19 @@ def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = folded.where(F.col("value") == F.col("other_value")).drop("other_value")
     clash = folded.where(F.col("value") != F.col("other_value"))
     return ok, clash
+
+
+def shared_references(feed_edges: DataFrame) -> DataFrame:
+    """Company, VAT and PAYE references held by more than one legal unit of the feed.
+
+    Such a reference gives its link row two different parents, so its cells
+    collide on export.  One row per (ref_type, ref, ubrn) for references with
+    several holders, with the number of holders; holders are counted with a
+    grouped aggregate and joined back, never collected into a list.
+    """
+    refs = (feed_edges.where(F.col("parent_type") == "LEU")
+            .select(F.col("child_type").alias("ref_type"), F.col("child_id").alias("ref"),
+                    F.col("parent_id").alias("ubrn")).distinct())
+    counts = (refs.groupBy("ref_type", "ref").agg(F.count(F.lit(1)).alias("holders"))
+              .where(F.col("holders") > 1))
+    return refs.join(counts, ["ref_type", "ref"]).select("ref_type", "ref", "ubrn", "holders")
