@@ -106,9 +106,8 @@ class PeriodPlan:
         current p_ENT cell of the unit's legal-unit link row.
         """
         units = M.feed_units(self.t["unit_feed"])
-        matched = M.match_legal_units(units.select("ubrn"), L.legal_unit_parents(self.cells))
-        ids = M.assign_ids(matched.drop("matched"), self.period)
-        return self._shared("members", units.join(ids, "ubrn"))
+        matched = M.match_legal_units(units, L.legal_unit_parents(self.cells))
+        return self._shared("members", M.assign_ids(matched.drop("matched"), self.period))
 
     @cached_property
     def units(self) -> DataFrame:
