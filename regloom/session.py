@@ -18,8 +18,13 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 #: Settings every job relies on: adaptive execution (partition coalescing and
 #: skew-join splitting for hot enterprises, postcodes and VAT groups), UTC
-#: timestamps for link-cell versions, and no web UI.
+#: timestamps for link-cell versions, and no web UI.  Joins are broadcast only
+#: from sizes measured at run time (adaptive execution reads the actual
+#: shuffle output), never from file-size estimates made before the run; the
+#: postcode lookups are broadcast by an explicit, row-count-checked hint.
 RECOMMENDED_CONF = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
