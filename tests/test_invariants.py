@@ -123,3 +123,19 @@ def test_key_range_folders_are_sorted(spark):
             keys.extend((a.encode(), b.encode()) for a, b in
                         zip(t.column("row_key").to_pylist(), t.column("qualifier").to_pylist()))
         assert keys == sorted(keys)
+
+
+def test_initial_load_from_an_empty_register(spark):
+    t = InputTables(spark, sample_dir()).as_dict()
+    for name in ("enterprise_register", "legal_unit_register", "reporting_unit_register",
+                 "local_unit_register", "link_cells"):
+        t[name] = t[name].where(F.lit(False))
+    plan = PeriodPlan(t, "202406", reuse="none")
+    units = plan.units.count()
+    out = plan.outputs()
+    assert plan.ids.where(~F.col("new_ern")).count() == 0
+    assert out["enterprise"].count() == units
+    assert out["legal_unit"].count() == units
+    assert out["reporting_unit"].count() == units
+    assert out["local_unit"].count() == units
+    assert plan.all_reporting_units.join(plan.all_local_units, "rurn", "left_anti").count() == 0
