@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from regloom.functions.text import col, drop_last_chars, outward_code
+from regloom.functions.text import col, outward_code
 
 #: Largest cleaned lookup (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -75,14 +75,29 @@ class RegionLookup:
     outward: DataFrame
     broadcast_full: bool
     broadcast_outward: bool
+    outward_rule: str = "drop_last3"
 
     @classmethod
     def build(cls, postcode_regions: DataFrame, outward_regions: DataFrame,
-              max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> "RegionLookup":
+              max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+              outward_rule: str = "drop_last3") -> "RegionLookup":
+        """Clean both lookups and choose the join strategy from their row counts.
+
+        ``outward_rule`` picks how a postcode's outward code is formed:
+        'drop_last3' (without its last three characters, trimmed) or
+        'first4' (its first four characters, trimmed), the older rule.
+        """
+        if outward_rule not in ("drop_last3", "first4"):
+            raise ValueError(f"unknown outward rule {outward_rule!r}")
         full = clean_lookup(postcode_regions).cache()
         outward = clean_lookup(outward_regions).cache()
         return cls(full, outward, _bounded(full, max_broadcast_rows),
-                   _bounded(outward, max_broadcast_rows))
+                   _bounded(outward, max_broadcast_rows), outward_rule)
+
+    def outward_code(self, postcode: str | Column) -> Column:
+        if self.outward_rule == "first4":
+            return F.trim(F.substring(col(postcode), 1, 4))
+        return outward_code(postcode)
 
     def assign(self, units: DataFrame, postcode: str = "postcode",
                region: str = "region", tier: str | None = None) -> DataFrame:
@@ -92,7 +107,7 @@ class RegionLookup:
         with tier 'none'.  Case and spaces matter.  Each input row gives
         exactly one output row.
         """
-        with_out = units.withColumn("_outward", F.trim(drop_last_chars(F.col(postcode), 3)))
+        with_out = units.withColumn("_outward", self.outward_code(postcode))
         full = self.full.select(F.col("code").alias("_full_code"),
                                 F.col("region").alias("_full_region"))
         outward = self.outward.select(F.col("code").alias("_out_code"),

@@ -158,15 +158,21 @@ def new_legal_units(births: DataFrame, period: str) -> DataFrame:
 
 
 def missing_reporting_units(enterprises: DataFrame, stored_rus: DataFrame,
-                            period: str) -> DataFrame:
-    """One new reporting unit per enterprise with no stored reporting unit."""
+                            period: str, inherit_turnover: bool = False) -> DataFrame:
+    """One new reporting unit per enterprise with no stored reporting unit.
+
+    Its turnover is null, as enterprises carry no single turnover field;
+    with ``inherit_turnover`` it takes the enterprise's ent_turnover instead.
+    """
     lacking = enterprises.join(stored_rus.select("ern").distinct(), "ern", "left_anti")
+    turnover = (F.col("ent_turnover") if inherit_turnover
+                else F.lit(None)).cast("bigint")
     return lacking.select(
         mint_id("REU", period, F.col("ern")).alias("rurn"),
         "ern", "name", "entref", _null().alias("ruref"), "trading_style", "legal_status",
         *ADDRESS, "postcode", "sic07",
         F.col("paye_empees").alias("employees"),
-        F.lit(None).cast("bigint").alias("turnover"),
+        turnover.alias("turnover"),
         mint_prn("REU", period, F.col("ern")).alias("prn"),
         "region", "employment",
     ).select(*REPORTING_UNIT)

@@ -43,16 +43,20 @@ class PeriodPlan:
 
     ``tables`` maps the input table names to DataFrames (see
     ``regloom.config.INPUT_TABLES``); ``period`` is the target 'yyyyMM'.
+    ``lookup`` may supply prepared region lookups (for example with the older
+    outward-code rule); ``inherit_turnover`` gives new reporting units their
+    enterprise's total turnover instead of none.
     """
 
     def __init__(self, tables: dict[str, DataFrame], period: str,
                  lookup: RegionLookup | None = None, reuse: str = "tables",
-                 work_dir: str | None = None):
+                 work_dir: str | None = None, inherit_turnover: bool = False):
         self.t = tables
         self.period = period
         self._lookup = lookup
         self.reuse = reuse
         self._work_dir = work_dir
+        self.inherit_turnover = inherit_turnover
 
     @property
     def work_dir(self) -> str:
@@ -250,7 +254,7 @@ class PeriodPlan:
     @cached_property
     def missing_reporting_units(self) -> DataFrame:
         return U.missing_reporting_units(self.all_enterprises, self.stored_reporting_units,
-                                         self.period)
+                                         self.period, self.inherit_turnover)
 
     @cached_property
     def all_reporting_units(self) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from regloom.operators.geography import RegionLookup
 from regloom.plans.period import PeriodPlan
 
 FEED = [
@@ -178,3 +179,20 @@ def test_link_graph(plan):
     cells, collisions = plan.link_cells
     assert cells.count() == 116
     assert collisions.count() == 0
+
+
+def test_older_outward_rule_takes_first_four_characters(spark, plan):
+    units = spark.createDataFrame([("a", "QB22 2TL"), ("b", "QC6 2JX"), ("c", "QC6X")],
+                                  "ubrn string, postcode string")
+    lookup = RegionLookup.build(plan.t["postcode_regions"], plan.t["outward_regions"],
+                                outward_rule="first4")
+    got = {r.ubrn: (r.region, r.tier) for r in lookup.assign(units, tier="tier").collect()}
+    # 'QC6 2JX' is a full code; 'QC6X' only matches 'QC6' under neither rule
+    assert got == {"a": ("R09", "outward"), "b": ("R06", "full"), "c": ("", "none")}
+
+
+def test_new_reporting_unit_can_inherit_turnover(plan):
+    from regloom.operators.units import missing_reporting_units
+    ru = missing_reporting_units(plan.all_enterprises, plan.stored_reporting_units, "202406",
+                                 inherit_turnover=True).collect()
+    assert [(r.employees, r.turnover) for r in ru] == [(3, 85)]
