@@ -487,7 +487,6 @@ def reporting_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.reporting_link_mismatches(_plan(spark, data_dir).cells)
 
 
-
 # -- whole period -----------------------------------------------------------------------------
 def period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births, returns, disappearances and changed references per legal unit."""
