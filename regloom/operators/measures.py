@@ -140,17 +140,19 @@ def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame) -> Data
                  F.sum(share).cast("bigint").alias("app_turnover")))
 
 
-def admin_measures(members: DataFrame, paye: DataFrame, vat: DataFrame) -> DataFrame:
+def admin_measures(members: DataFrame, paye: DataFrame, vat: DataFrame,
+                   refs: DataFrame | None = None) -> DataFrame:
     """All seven measures, one row per enterprise of the members.
 
     Columns: founder_ubrn, ern, paye_empees, paye_jobs, std_turnover,
     cntd_turnover, grp_turnover, app_turnover, ent_turnover, plus the
     per-reference employee average.  Enterprises with no data keep a row of
-    nulls.  ``paye`` and ``vat`` are the typed extracts.
+    nulls.  ``paye`` and ``vat`` are the typed extracts; ``refs`` may give the
+    enterprises' VAT references already computed (``enterprise_vat_refs``).
     """
     founders = enterprise_founders(members)
     paye_m = paye_measures(members, paye)
-    refs = enterprise_vat_refs(members)
+    refs = enterprise_vat_refs(members) if refs is None else refs
     reps = representative_turnover(refs, vat)
     weights = paye_m.select("ern", F.col("paye_empees").alias("weight"))
     std = standard_turnover(refs, vat)

@@ -146,11 +146,13 @@ class PeriodPlan:
     @cached_property
     def measures(self) -> DataFrame:
         """Admin measures, one row per enterprise of the feed."""
-        return self._shared("measures", Me.admin_measures(self.members, self.paye, self.vat))
+        return self._shared("measures", Me.admin_measures(self.members, self.paye, self.vat,
+                                                          self.vat_refs))
 
     @cached_property
     def vat_refs(self) -> DataFrame:
-        return Me.enterprise_vat_refs(self.members)
+        """Distinct (ern, vatref, vat_group): read by four steps of the measures."""
+        return self._shared("vat_refs", Me.enterprise_vat_refs(self.members))
 
     def vat_group_classes(self) -> DataFrame:
         refs = self.vat_refs
