@@ -75,19 +75,32 @@ def edge_cells(edges: DataFrame) -> DataFrame:
                    & F.col("value").isNotNull() & (F.col("value") != "")))
 
 
+def fold_cells(edges: DataFrame) -> DataFrame:
+    """(row_key, qualifier, value, other_value) per cell key of a set of edges.
+
+    ``value`` and ``other_value`` are the smallest and largest value the
+    edges give the key; they differ only for a collision.  One grouped
+    aggregate with map-side partial aggregation; no key is collected.
+    """
+    return (edge_cells(edges).groupBy("row_key", "qualifier")
+            .agg(F.min("value").alias("value"), F.max("value").alias("other_value")))
+
+
+def split_folded(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cells to write, collisions) from ``fold_cells`` output."""
+    ok = folded.where(F.col("value") == F.col("other_value")).drop("other_value")
+    clash = folded.where(F.col("value") != F.col("other_value"))
+    return ok, clash
+
+
 def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cells to write, collisions) for a set of edges.
 
     Identical cells collapse to one.  A (row_key, qualifier) given two
     different values is a collision: it is reported with its smallest and
-    largest value and none of its cells is written.  One grouped aggregate
-    with map-side partial aggregation does both; no key is collected.
+    largest value and none of its cells is written.
     """
-    folded = (edge_cells(edges).groupBy("row_key", "qualifier")
-              .agg(F.min("value").alias("value"), F.max("value").alias("other_value")))
-    ok = folded.where(F.col("value") == F.col("other_value")).drop("other_value")
-    clash = folded.where(F.col("value") != F.col("other_value"))
-    return ok, clash
+    return split_folded(fold_cells(edges))
 
 
 def shared_references(feed_edges: DataFrame) -> DataFrame:

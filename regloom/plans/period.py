@@ -295,8 +295,8 @@ class PeriodPlan:
 
     @cached_property
     def link_cells(self) -> tuple[DataFrame, DataFrame]:
-        """(link cells to write, colliding cells)."""
-        return E.link_cells(self.edges)
+        """(link cells to write, colliding cells), folded once for both."""
+        return E.split_folded(self._shared("link_cells", E.fold_cells(self.edges)))
 
     #: Steps ``materialize`` writes, in dependency order.
     MATERIALIZED = ("members", "measures", "all_enterprises", "all_legal_units",
