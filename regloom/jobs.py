@@ -302,6 +302,11 @@ def shared_references(spark: SparkSession, data_dir: str) -> DataFrame:
         E.company_edges(plan.units), E.vat_edges(plan.units), E.paye_edges(plan.units)))
 
 
+def link_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link cells of the period that two edges give different values (not exported)."""
+    return _plan(spark, data_dir).link_cells[1]
+
+
 def link_cell_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the period's link cells and, apart, the colliding ones; return the written cells."""
     out = run_dir(spark, "link_cell_export")

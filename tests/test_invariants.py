@@ -139,3 +139,12 @@ def test_initial_load_from_an_empty_register(spark):
     assert out["reporting_unit"].count() == units
     assert out["local_unit"].count() == units
     assert plan.all_reporting_units.join(plan.all_local_units, "rurn", "left_anti").count() == 0
+
+
+def test_collisions_come_from_references_held_twice(spark):
+    collisions = jobs.link_collisions(spark, sample_dir())
+    shared = jobs.shared_references(spark, sample_dir()).select(
+        F.concat("ref_type", F.lit("~"), "ref").alias("row_key")).distinct()
+    ref_collisions = collisions.where(F.col("qualifier") == "p_LEU")
+    assert ref_collisions.join(shared, "row_key", "left_anti").count() == 0
+    assert shared.join(ref_collisions, "row_key", "left_anti").count() == 0
