@@ -34,6 +34,10 @@ def test_jobs_with_minted_ids_match_sql_elsewhere(spark, name, where):
     df = getattr(jobs, name)(spark, data_dir)
     for col, rule in OPEN_COLUMNS[name].items():
         blank = F.lit(None).cast(df.schema[col].dataType)
-        df = df.withColumn(col, blank if rule == "any" else
-                           F.when(~F.col(col).rlike(r"^N[0-9A-Z]{17}$"), F.col(col)))
+        if rule == "any":
+            df = df.withColumn(col, blank)
+        elif rule == "minted_row":
+            df = df.withColumn(col, F.when(F.col("founder_ubrn").isNull(), F.col(col)))
+        else:
+            df = df.withColumn(col, F.when(~F.col(col).rlike(r"^N[0-9A-Z]{17}$"), F.col(col)))
     assert_same(rows_of(df), duck_rows(PARTIAL_SQL[name], data_dir, df.columns))
