@@ -22,14 +22,20 @@ _ALL = _load()
 #: Jobs with open columns, and those columns.  A column marked 'minted' is
 #: null in the SQL where the job mints an id ('N' + 17 characters); one
 #: marked 'any' is not stated by the SQL at all; one marked 'minted_row' is
-#: not stated on rows the period creates (those with a founder_ubrn).  Tests
-#: blank those values in the job's output and compare the rest.
+#: not stated on rows the period creates (those with a founder_ubrn), and one
+#: marked 'if_minted:<column>' is not stated where that column is minted.
+#: Tests blank those values in the job's output and compare the rest.
 OPEN_COLUMNS = {
     "admin_measures": {"ern": "minted"},
     "enterprise_measures": {"ern": "minted"},
     "new_enterprises": {"ern": "minted", "prn": "any"},
     "new_legal_units": {"ern": "minted", "prn": "any"},
     "all_enterprises": {"ern": "minted", "prn": "minted_row"},
+    "missing_reporting_units": {"rurn": "any", "ern": "minted", "prn": "any"},
+    "all_reporting_units": {"rurn": "minted", "ern": "minted", "prn": "if_minted:rurn"},
+    "missing_local_units": {"lurn": "any", "rurn": "minted", "ern": "minted", "prn": "any"},
+    "all_local_units": {"lurn": "minted", "rurn": "minted", "ern": "minted",
+                        "prn": "if_minted:lurn"},
 }
 
 PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}

@@ -10,6 +10,8 @@ from regloom.oracles import OPEN_COLUMNS, PARTIAL_SQL
 
 from conftest import assert_same, duck_rows, odd_dir, rows_of, sample_dir
 
+MINTED = r"^N[0-9A-Z]{17}$"
+
 MEASURE_COLUMNS = ["founder_ubrn", "paye_empees", "paye_jobs", "std_turnover", "cntd_turnover",
                    "grp_turnover", "app_turnover", "ent_turnover"]
 
@@ -38,6 +40,10 @@ def test_jobs_with_minted_ids_match_sql_elsewhere(spark, name, where):
             df = df.withColumn(col, blank)
         elif rule == "minted_row":
             df = df.withColumn(col, F.when(F.col("founder_ubrn").isNull(), F.col(col)))
-        else:
-            df = df.withColumn(col, F.when(~F.col(col).rlike(r"^N[0-9A-Z]{17}$"), F.col(col)))
+        elif rule.startswith("if_minted:"):
+            other = rule.split(":", 1)[1]
+            df = df.withColumn(col, F.when(~F.col(other).rlike(MINTED), F.col(col)))
+    for col, rule in OPEN_COLUMNS[name].items():
+        if rule == "minted":
+            df = df.withColumn(col, F.when(~F.col(col).rlike(MINTED), F.col(col)))
     assert_same(rows_of(df), duck_rows(PARTIAL_SQL[name], data_dir, df.columns))
