@@ -23,7 +23,8 @@ _ALL = _load()
 #: null in the SQL where the job mints an id ('N' + 17 characters); one
 #: marked 'any' is not stated by the SQL at all; one marked 'minted_row' is
 #: not stated on rows the period creates (those with a founder_ubrn), and one
-#: marked 'if_minted:<column>' is not stated where that column is minted.
+#: marked 'if_minted:<column>' is not stated where that column is minted,
+#: and one marked 'when:<column>' is not stated where that flag is true.
 #: Tests blank those values in the job's output and compare the rest.
 OPEN_COLUMNS = {
     "admin_measures": {"ern": "minted"},
@@ -36,6 +37,11 @@ OPEN_COLUMNS = {
     "missing_local_units": {"lurn": "any", "rurn": "minted", "ern": "minted", "prn": "any"},
     "all_local_units": {"lurn": "minted", "rurn": "minted", "ern": "minted",
                         "prn": "if_minted:lurn"},
+    "reporting_unit_edges": {"parent_id": "minted", "child_id": "minted"},
+    "local_unit_edges": {"parent_id": "minted", "child_id": "minted"},
+    "legal_unit_edges": {"parent_id": "minted"},
+    "assign_ids": {"ern": "minted"},
+    "assign_prn": {"prn": "when:is_new"},
 }
 
 PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}

@@ -43,6 +43,9 @@ def test_jobs_with_minted_ids_match_sql_elsewhere(spark, name, where):
         elif rule.startswith("if_minted:"):
             other = rule.split(":", 1)[1]
             df = df.withColumn(col, F.when(~F.col(other).rlike(MINTED), F.col(col)))
+        elif rule.startswith("when:"):
+            flag = rule.split(":", 1)[1]
+            df = df.withColumn(col, F.when(~F.col(flag), F.col(col)))
     for col, rule in OPEN_COLUMNS[name].items():
         if rule == "minted":
             df = df.withColumn(col, F.when(~F.col(col).rlike(MINTED), F.col(col)))
