@@ -25,6 +25,8 @@ _ALL = _load()
 #: not stated on rows the period creates (those with a founder_ubrn), and one
 #: marked 'if_minted:<column>' is not stated where that column is minted,
 #: and one marked 'when:<column>' is not stated where that flag is true.
+#: '*': 'drop_rows_naming_minted' means the SQL leaves out every row whose
+#: text names a minted id.
 #: Tests blank those values in the job's output and compare the rest.
 OPEN_COLUMNS = {
     "admin_measures": {"ern": "minted"},
@@ -42,6 +44,7 @@ OPEN_COLUMNS = {
     "legal_unit_edges": {"parent_id": "minted"},
     "assign_ids": {"ern": "minted"},
     "assign_prn": {"prn": "when:is_new"},
+    "link_cell_export": {"*": "drop_rows_naming_minted"},
 }
 
 PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}

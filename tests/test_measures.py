@@ -34,7 +34,15 @@ def test_admin_measures_match_sql(spark, where):
 def test_jobs_with_minted_ids_match_sql_elsewhere(spark, name, where):
     data_dir = sample_dir() if where == "sample" else odd_dir()
     df = getattr(jobs, name)(spark, data_dir)
+    if OPEN_COLUMNS[name].get("*") == "drop_rows_naming_minted":
+        names_minted = F.lit(False)
+        for c in df.columns:
+            names_minted = names_minted | F.coalesce(
+                F.col(c).rlike(r"(^|[~_])N[0-9A-Z]{17}$"), F.lit(False))
+        df = df.where(~names_minted)
     for col, rule in OPEN_COLUMNS[name].items():
+        if col == "*":
+            continue
         blank = F.lit(None).cast(df.schema[col].dataType)
         if rule == "any":
             df = df.withColumn(col, blank)
