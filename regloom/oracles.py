@@ -45,6 +45,7 @@ OPEN_COLUMNS = {
     "assign_ids": {"ern": "minted"},
     "assign_prn": {"prn": "when:is_new"},
     "link_cell_export": {"*": "drop_rows_naming_minted"},
+    "all_legal_units": {"ern": "minted", "prn": "any"},
 }
 
 PARTIAL_SQL = {name: _ALL[name] for name in OPEN_COLUMNS if name in _ALL}
