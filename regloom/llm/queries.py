@@ -6,11 +6,11 @@ texts, token ids or files, so that results are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.llm import bpe_round_trip, packing, snapshot_dedup, token_files
-from regloom.llm import near_duplicates as near_dups
+from regloom.llm import (ann_forest, bpe_round_trip, licences, near_duplicates, packing,
+                         secret_scan, snapshot_dedup, surrogates, token_files, toxicity)
 from regloom.session import run_dir
 from regloom.sources.tables import read_table
 
@@ -38,14 +38,51 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of equal texts; the later half of the ids arrives as a new batch."""
-    docs = read_table(spark, data_dir, "documents")
-    ids = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
-    middle = sum(ids) // 2 if ids[0] is not None else 0
-    found = snapshot_dedup.dedup_batch(docs, F.col("doc_id") <= middle)
+    found = snapshot_dedup.dedup_halves(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate class."""
-    return near_dups.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return near_duplicates.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
+def licence_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document and line that is a known licence text or notice."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"),
+                                  licences.known_licences(spark))
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's secrets, counted and listed by kind and place."""
+    found = secret_scan.find_secrets(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"] != "random")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str | Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity; a fifth of the labels is held out."""
+    docs, labels = (read_table(spark, data_dir, t) for t in ("documents", "labels"))
+    model = toxicity.learn(docs, labels.where(toxicity.in_training("doc_id")))
+    return toxicity.score_documents(docs, model).select(
+        "doc_id", (~toxicity.in_training("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    return ann_forest.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return surrogates.replace_personal_data(read_table(spark, data_dir, "documents"),
+                                            key=spark.conf.get("spark.regloom.surrogateKey", "regloom"))

@@ -169,3 +169,11 @@ def dedup_batch(docs: DataFrame, in_snapshot: Column) -> DataFrame:
     return digests.join(groups, ["digest", "old"]).select(
         "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"),
         "digest")
+
+
+def dedup_halves(docs: DataFrame) -> DataFrame:
+    """``dedup_batch`` of one table: the lower half of its id range is the
+    snapshot, the rest arrives as a new batch."""
+    ids = docs.agg(F.min("doc_id"), F.max("doc_id")).first()
+    middle = sum(ids) // 2 if ids[0] is not None else 0
+    return dedup_batch(docs, F.coalesce(F.col("doc_id") <= middle, F.lit(True)))
