@@ -76,12 +76,12 @@ def _name(value: Column, digest: Column) -> Column:
 
 def surrogate(value: Column, key: str, turn: Column) -> Column:
     """The surrogate of an entity; ``turn`` counts the collisions so far."""
-    digest = F.sha2(F.concat_ws("\0", F.lit(key), turn, value), 512)
+    digest = F.sha2(F.concat_ws("|", F.lit(key), turn, value), 512)
     # Reserved domains, and a mark where short addresses ran out.
     mark = F.when(turn > 0, F.substring(digest, 1, 8)).otherwise("")
     mail = F.concat(_same_format(F.substring_index(value, "@", 1), digest), mark, F.lit("@example."),
                     F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), _hex(digest, 30) % 3 + 1))
-    octets = [(_hex(digest, i) % (223 if i == 0 else 256) + (i == 0)).cast("string") for i in range(4)]
+    octets = [(_hex(digest, i) % (223 if i == 0 else 256) + int(i == 0)).cast("string") for i in range(4)]
     prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d))?", 0)
     rest = F.substring(value, F.length(prefix) + 1, F.length(value))
     return (F.when(value.contains("@"), mail)
