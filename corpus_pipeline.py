@@ -18,7 +18,7 @@ from regloom.sources.tables import read_table
 def _keep(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is marked as kept."""
     kept = written(found.where("kept").select("doc_id"), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -173,7 +173,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (doc_id, hub) whose weighted Jaccard similarity, over all
     shingles of both texts, reaches ``SIMILARITY``."""
     wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    bags = written(shingle_bags(docs.select("doc_id", "text").join(wanted, "doc_id")), "shingle-bags")
+    bags = written(shingle_bags(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")), "shingle-bags")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:

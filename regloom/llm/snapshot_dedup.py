@@ -128,9 +128,13 @@ def screen(groups: DataFrame, filters: DataFrame) -> DataFrame:
 
 
 def same_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The digests of ``pairs`` (digest, keep_id, old_id) whose texts agree."""
+    """The digests of ``pairs`` (digest, keep_id, old_id) whose texts agree.
+
+    Texts are always brought together by a shuffle, so that the job needs the
+    same disk for each gigabyte however many pairs there are.
+    """
     wanted = pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
-    return (docs.select("doc_id", "text").join(wanted, "doc_id")
+    return (docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")
             .select("digest", normal_text(F.col("text")).alias("body"))
             .groupBy("digest").agg((F.min("body") == F.max("body")).alias("same"))
             .where("same").select("digest"))
