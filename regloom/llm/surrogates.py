@@ -28,7 +28,9 @@ KINDS = {
               + "|" + WORD_START + r"\d{3}-\d{2}-\d{4}" + WORD_END,
     "name": WORD_START + f"(?:{FEMALE}|{MALE})" + r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?" + WORD_END,
 }
-ENTITY = "|".join(KINDS.values())
+# The first character is looked at before the costlier patterns are tried.
+ENTITY = KINDS["email"] + r"|(?=[\d+(\p{Lu}])(?:" + "|".join(
+    pattern for kind, pattern in KINDS.items() if kind != "email") + ")"
 # Syllables of invented names, one for each hexadecimal digit.
 SYLLABLES = {
     "latin": "ba be da do fa ka la le ma mo na ra ro sa ta vi",
