@@ -69,7 +69,7 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session.  When it is unset and the
-    session is local, a fresh scratch folder is created and set; on a cluster
+    session is local, a fresh scratch folder is set on the context; on a cluster
     an unset value is an error.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
@@ -79,9 +79,8 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
     path = tempfile.mkdtemp(prefix="regloom-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir()
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

@@ -3,7 +3,7 @@
 Layout under a register root::
 
     <root>/<table>/period=<P>/attempt=<A>/part-*.parquet
-    <root>/_log/                      append-only publish log (Parquet)
+    <root>/publish_log/               append-only publish log (Parquet)
 
 A publish of period P writes all five tables of P into folders of a fresh
 attempt, then appends a 'commit' record to the log; the commit is the
@@ -53,14 +53,16 @@ def table_path(root: str, table: str, period: str, attempt: str) -> str:
 
 
 def _log_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_log"
+    return f"{root.rstrip('/')}/publish_log"
 
 
 def read_log(spark: SparkSession, root: str) -> DataFrame:
     """The publish log as a DataFrame (empty when nothing was published)."""
     try:
         return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root))
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LOG_SCHEMA)
 
 

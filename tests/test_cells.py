@@ -8,7 +8,7 @@ from regloom import jobs
 from regloom.operators import cells as C
 from regloom.sources.tables import read_lookup_csv, read_lookup_table, read_text_csv
 
-from conftest import assert_same, odd_dir, rows_of, sample_dir
+from comparing import assert_same, odd_dir, rows_of, sample_dir
 
 
 @pytest.mark.parametrize("where", ["sample", "odd"])

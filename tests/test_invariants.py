@@ -13,7 +13,7 @@ from regloom import jobs
 from regloom.plans.period import PeriodPlan
 from regloom.sources.tables import InputTables
 
-from conftest import odd_dir, sample_dir
+from comparing import odd_dir, sample_dir
 
 MINTED = r"^N[0-9A-Z]{17}$"
 PRN = r"^0\.[0-9]{9}$"

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from regloom import jobs
 from regloom.oracles import OPEN_COLUMNS, PARTIAL_SQL
 
-from conftest import assert_same, duck_rows, odd_dir, rows_of, sample_dir
+from comparing import assert_same, duck_rows, odd_dir, rows_of, sample_dir
 
 MINTED = r"^N[0-9A-Z]{17}$"
 

@@ -7,7 +7,7 @@ import pytest
 from regloom import jobs
 from regloom.oracles import ORACLE_SQL
 
-from conftest import assert_same, duck_rows, odd_dir, rows_of, sample_dir
+from comparing import assert_same, duck_rows, odd_dir, rows_of, sample_dir
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))

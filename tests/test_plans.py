@@ -9,7 +9,7 @@ from regloom.operators.geography import RegionLookup
 from regloom.plans.period import PeriodPlan
 from regloom.sources.tables import InputTables
 
-from conftest import assert_same, odd_dir, rows_of, sample_dir
+from comparing import assert_same, odd_dir, rows_of, sample_dir
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
              "BroadcastNestedLoopJoin")

@@ -1,9 +1,9 @@
 """A small period assembled end to end, with figures worked out by hand.
 
-Seven stored legal units in four enterprises and one new unit; PAYE and VAT
-extracts covering a contained group, a shared group, standard records and a
-lone representative.  All names, addresses, postcodes and references are
-made up for the test.
+Nine stored legal units in five enterprises and two new ones. The VAT groups
+are one held by a single enterprise, one shared by three of which one holds
+two references, and one with nobody but its representative. All names,
+postcodes, references and amounts are made up for the test.
 """
 
 from __future__ import annotations
@@ -16,51 +16,55 @@ from pyspark.sql import functions as F
 from regloom.operators.geography import RegionLookup
 from regloom.plans.period import PeriodPlan
 
+BAKER, TWINS, QUARRY, FERRY, MILL = (f"17000{n}0{n}" for n in ("01", "02", "03", "04", "05"))
+
 FEED = [
     # id, name, legal_status, postcode, company_no, paye_refs, vat_refs
-    (100002826247, "Alder Row Bakery", "3", "QB22 2TL", None, ["1151L"], [123123123000]),
-    (100000246017, "Birch Lane Dairy", "4", "QC6 2JX", "00032262", ["1152L", "1153L"],
-     [111222333000]),
-    (100000827984, "Birch Lane Creamery", "4", "QC6 2JX", "04186804", ["1154L", "1155L"],
-     [111222333001]),
-    (100000459235, "Cedar Works", "3", "QP6 3AU", "04223160", ["1166L", "1177L"],
-     [555666777000, 555666777001]),
-    (100000508723, "Cedar Works Two", "3", "QP6 3AU", "01113199", ["1188L", "1199L"],
-     [555666777002]),
-    (100000508724, "Cedar Works Three", "3", "QP6 3AU", "00012345", ["5555L", "3333L"],
-     [999888777000]),
-    (100000601835, "Damson Foods", "1", "QF23 9EU", "01012444", ["9876L"], [555666777003]),
-    (999000508999, "Elm Street Studio", "1", "QW1A 1AA", "33322444", ["1999Z"], [919100010000]),
+    (501, "Ostler Bread", "2", "QH3 4AB", None, ["411/QA01"], [201000001000]),
+    (502, "Twin Looms", "3", "QJ12 9CD", "07000502", ["411/QA02", "411/QA03"], [302000002000]),
+    (503, "Twin Dyes", "3", "QJ12 9CD", "07000503", ["411/QA04"], [302000002001, 302000002002]),
+    (504, "Grey Quarry", "1", "QK7 1EF", None, ["411/QA05"], [403000003000, 403000003001]),
+    (505, "Sound Ferry", "1", "QL5 5GH", "07000505", ["411/QA06"], [403000003002]),
+    (506, "Sound Ferry Cafe", "1", "QL5 5GH", "07000506", [], [504000004000]),
+    (507, "Tide Mill", "2", "QM9 2JK", "07000507", ["411/QA07"], [403000003003]),
+    (508, "Tide Mill Shop", "2", "QM9 2JK", None, None, [605000005000]),
+    (509, "Tide Mill Tours", "2", "QM9 2JK", None, ["411/QA08"], None),
+    (610, "Kite Repairs", "2", "QH3 4AB", "07000610", ["411/QA09"], [706000006000]),
+    (611, "Hedge and Daughter", "3", "QJ12 9CD", None, None, None),
 ]
 
-PARENT = {100002826247: "2000000011", 100000246017: "3000000011", 100000827984: "3000000011",
-          100000459235: "4000000011", 100000508723: "4000000011", 100000508724: "4000000011",
-          100000601835: "5000000011"}
+PARENT = {501: BAKER, 502: TWINS, 503: TWINS, 504: QUARRY, 505: FERRY, 506: FERRY,
+          507: MILL, 508: MILL, 509: MILL}
 
-PAYE = [("1151L", "1", "2", "3", "4"), ("1152L", "5", "6", None, "8"),
-        ("1153L", "9", "1", "2", "3"), ("1154L", "4", "", "6", "7"),
-        ("1155L", "8", "9", "1", "2"), ("1166L", "1", "1", "2", "3"),
-        ("1177L", None, None, None, None), ("1188L", "2", "2", "2", "2"),
-        ("1199L", " ", None, None, None), ("5555L", None, None, None, None),
-        ("3333L", "1", "1", "2", "3"), ("9876L", "6", "5", "4", "5"),
-        ("1999Z", "1", "3", "4", "5")]
+PAYE = [("411/QA01", "3", "4", "4", "6"),
+        # Twins: 34 + 5 + 29 = 68 jobs over the year, 17 employees; truncated apart they'd be 16.
+        ("411/QA02", "10", "11", None, "13"), ("411/QA03", "1", "", "2", "2"),
+        ("411/QA04", "7", "7", "7", "8"),
+        ("411/QA05", "20", "21", "22", "24"), ("411/QA06", "9", "9", "10", "11"),
+        # Mill: 11 + 21 = 32, 8 employees; truncated apart they'd be 7.
+        ("411/QA07", "2", "3", "3", "3"), ("411/QA08", "5", "5", "5", "6"),
+        ("411/QA09", " ", "1", "1", "2")]
 
-VAT = [("123123123000", "390", "0"), ("111222333000", "585", "1"), ("111222333001", "590", "3"),
-       ("555666777000", "1000", "1"), ("555666777001", "320", "3"), ("555666777002", "340", "3"),
-       ("999888777000", "260", "0"), ("555666777003", "260", "3"), ("919100010000", "85", "1")]
+VAT = [("201000001000", "72", "0"), ("302000002000", "900", "1"), ("302000002001", "140", "3"),
+       ("302000002002", "60", "3"), ("403000003000", "3000", "1"), ("403000003001", "70", "3"),
+       ("403000003002", "80", "3"), ("403000003003", "90", "3"), ("504000004000", "33", "0"),
+       ("605000005000", "12", "0"), ("706000006000", "48", "1")]
 
 ENTERPRISES = {  # ern: (postcode, legal_status, working_props, local units)
-    "2000000011": ("QB22 2TL", "3", "2", 1), "3000000011": ("QC6 2JX", "4", "0", 2),
-    "4000000011": ("QP6 3AU", "3", "2", 3), "5000000011": ("QF23 9EU", "1", "0", 1),
+    BAKER: ("QH3 4AB", "2", "1", 1), TWINS: ("QJ12 9CD", "3", "2", 2),
+    QUARRY: ("QK7 1EF", "1", "0", 1), FERRY: ("QL5 5GH", "1", "0", 3), MILL: ("QM9 2JK", "2", "1", 0),
 }
 
-# Expected measures: paye_empees, paye_jobs, std, cntd, grp, app, ent, employment
+# Expected measures: paye_empees, paye_jobs, std, cntd, grp, app, ent, employment.
+# The shared group's 3000 are split by 21, 9 and 8 employees.
 EXPECTED = {
-    "2000000011": (2, 4, 390, None, None, None, 390, 4),
-    "3000000011": (17, 20, None, 585, None, None, 585, 17),
-    "4000000011": (5, 8, 260, None, 1000, 500, 760, 7),
-    "5000000011": (5, 5, None, None, 1000, 500, 500, 5),
-    "new": (3, 5, None, 85, None, None, 85, 3),
+    BAKER: (4, 6, 72, None, None, None, 72, 5),
+    TWINS: (17, 23, None, 900, None, None, 900, 19),
+    QUARRY: (21, 24, None, None, 3000, 1657, 1657, 21),
+    FERRY: (9, 11, 33, None, 3000, 710, 743, 9),
+    MILL: (8, 9, 12, None, 3000, 631, 643, 9),
+    "610": (1, 2, None, 48, None, None, 48, 2),
+    "611": (None, None, None, None, None, None, None, 2),
 }
 
 
@@ -90,7 +94,7 @@ def _register(spark):
                 "legal_status", "trading_status", "birth_date", "death_date", "death_code",
                 "uprn", "prn"]
     leus = [(f"{e[::-1]}~{u}", str(u), None, "Stored unit", None, "1 Test Street", None, None,
-             None, None, "QB22 2TL", "12345", "1", "A", "1", "A", "01/01/2000", None, None,
+             None, None, "QH3 4AB", "12345", "1", "A", "1", "A", "01/01/2000", None, None,
              None, "0.1") for u, e in PARENT.items()]
     ru_cols = ["row_key", "rurn", "ruref", "ern", "prn", "name", "entref", "trading_style",
                "legal_status", "address1", "address2", "address3", "address4", "address5",
@@ -124,75 +128,69 @@ def plan(spark):
     tables["vat_extract"] = spark.createDataFrame(
         VAT, "vatref string, turnover string, record_type string")
     tables["postcode_regions"] = spark.createDataFrame(
-        [("QC6 2JX", "R06"), ("QP6 3AU", "R08"), ("QF23 9EU", "R99"), ("QW1A 1AA", "R07"),
-         ("QW1A 1AA", "R07"), ("QW1A 1AA", "R01"), ("QF23 9EU", "null")],
-        "pcds string, rgn string")
+        [("QH3 4AB", "R11"), ("QK7 1EF", "R13"), ("QK7 1EF", "R13"), ("QK7 1EF", "R12"),
+         ("QL5 5GH", "R16"), ("QL5 5GH", "null")], "pcds string, rgn string")
     tables["outward_regions"] = spark.createDataFrame(
-        [("QB22", "R09"), ("QC6", "R05")], "pcds string, rgn string")
+        [("QJ12", "R12"), ("QH3", "R10")], "pcds string, rgn string")
     return PeriodPlan(tables, "202406", reuse="none")
 
 
+def _by_founder(plan):
+    """Enterprises by ern, new ones by the unit that founded them."""
+    return {r.founder_ubrn or r.ern: r for r in plan.all_enterprises.collect()}
+
+
 def test_measures_match_hand_figures(plan):
-    got = {}
-    for r in plan.all_enterprises.collect():
-        key = "new" if r.ern.startswith("N") else r.ern
-        got[key] = (r.paye_empees, r.paye_jobs, r.std_turnover, r.cntd_turnover,
-                    r.grp_turnover, r.app_turnover, r.ent_turnover, r.employment)
+    got = {key: (r.paye_empees, r.paye_jobs, r.std_turnover, r.cntd_turnover, r.grp_turnover,
+                 r.app_turnover, r.ent_turnover, r.employment)
+           for key, r in _by_founder(plan).items()}
     assert got == EXPECTED
 
 
 def test_regions_by_full_then_outward_code(plan):
-    regions = {("new" if r.ern.startswith("N") else r.ern): r.region
-               for r in plan.all_enterprises.collect()}
-    assert regions == {"2000000011": "R09", "3000000011": "R06", "4000000011": "R08",
-                       "5000000011": "R99", "new": "R07"}
+    assert {key: r.region for key, r in _by_founder(plan).items()} == {
+        BAKER: "R11", TWINS: "R12", QUARRY: "R13", FERRY: "R16", MILL: "", "610": "R11", "611": "R12"}
 
 
 def test_unit_counts_after_assembly(plan):
-    out = plan.outputs()
-    assert out["enterprise"].count() == 5
-    assert out["legal_unit"].count() == 8
-    assert out["reporting_unit"].count() == 5
-    assert out["local_unit"].count() == 8
-
-
-def test_new_units_have_minted_ids(plan):
-    new = plan.all_enterprises.where(F.col("founder_ubrn").isNotNull()).collect()
-    assert len(new) == 1 and new[0].founder_ubrn == "999000508999"
-    assert len(new[0].ern) == 18 and new[0].ern[0] == "N" and new[0].ern[1:].isalnum()
-    assert new[0].prn.startswith("0.") and len(new[0].prn) == 11
-    leu = plan.new_legal_units.collect()
-    assert [(r.ubrn, r.ern, r.paye_jobs, r.turnover, r.birth_date) for r in leu] == [
-        ("999000508999", new[0].ern, 5, "X", "")]
-    ru = plan.missing_reporting_units.collect()
-    assert [(r.ern, r.employees, r.employment, r.turnover) for r in ru] == [
-        (new[0].ern, 3, 3, None)]
+    counts = {name: df.count() for name, df in plan.outputs().items() if name != "links"}
+    # The mill's reporting unit and both new enterprises get a local unit.
+    assert counts == {"enterprise": 7, "legal_unit": 11, "reporting_unit": 7, "local_unit": 10}
+
+
+def test_new_units_belong_to_their_new_enterprise(plan):
+    new = {key: r for key, r in _by_founder(plan).items() if r.founder_ubrn}
+    assert set(new) == {"610", "611"}
+    for r in new.values():
+        assert len(r.ern) == 18 and r.ern[0] == "N" and r.ern[1:].isalnum()
+        assert r.prn.startswith("0.") and len(r.prn) == 11
+    assert {(r.ubrn, r.ern, r.paye_jobs) for r in plan.new_legal_units.collect()} == {
+        ("610", new["610"].ern, 2), ("611", new["611"].ern, None)}
+    assert {(r.ern, r.employment, r.turnover) for r in plan.missing_reporting_units.collect()} == {
+        (new["610"].ern, 2, None), (new["611"].ern, 2, None)}
 
 
 def test_link_graph(plan):
-    edges = plan.edges
     by_kind = {(r.parent_type, r.child_type): r["count"]
-               for r in edges.groupBy("parent_type", "child_type").count().collect()}
-    assert by_kind == {("ENT", "LEU"): 8, ("LEU", "CH"): 7, ("LEU", "VAT"): 9,
-                       ("LEU", "PAYE"): 13, ("ENT", "REU"): 5, ("REU", "LOU"): 8,
-                       ("ENT", "LOU"): 8}
+               for r in plan.edges.groupBy("parent_type", "child_type").count().collect()}
+    assert by_kind == {("ENT", "LEU"): 11, ("LEU", "CH"): 6, ("LEU", "VAT"): 11, ("LEU", "PAYE"): 9,
+                       ("ENT", "REU"): 7, ("REU", "LOU"): 10, ("ENT", "LOU"): 10}
     cells, collisions = plan.link_cells
-    assert cells.count() == 116
+    assert cells.count() == 2 * sum(by_kind.values())
     assert collisions.count() == 0
 
 
 def test_older_outward_rule_takes_first_four_characters(spark, plan):
-    units = spark.createDataFrame([("a", "QB22 2TL"), ("b", "QC6 2JX"), ("c", "QC6X")],
+    units = spark.createDataFrame([("a", "QJ12 7ZZ"), ("b", "QK7 1EF"), ("c", "QH3X")],
                                   "ubrn string, postcode string")
     lookup = RegionLookup.build(plan.t["postcode_regions"], plan.t["outward_regions"],
                                 outward_rule="first4")
     got = {r.ubrn: (r.region, r.tier) for r in lookup.assign(units, tier="tier").collect()}
-    # 'QC6 2JX' is a full code; 'QC6X' only matches 'QC6' under neither rule
-    assert got == {"a": ("R09", "outward"), "b": ("R06", "full"), "c": ("", "none")}
+    assert got == {"a": ("R12", "outward"), "b": ("R13", "full"), "c": ("", "none")}
 
 
 def test_new_reporting_unit_can_inherit_turnover(plan):
     from regloom.operators.units import missing_reporting_units
-    ru = missing_reporting_units(plan.all_enterprises, plan.stored_reporting_units, "202406",
-                                 inherit_turnover=True).collect()
-    assert [(r.employees, r.turnover) for r in ru] == [(3, 85)]
+    units = missing_reporting_units(plan.all_enterprises, plan.stored_reporting_units, "202406",
+                                    inherit_turnover=True).collect()
+    assert {r.turnover for r in units} == {48, None}

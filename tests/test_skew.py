@@ -20,7 +20,7 @@ from regloom.config import INPUT_TABLES
 from regloom.oracles import ORACLE_SQL, PARTIAL_SQL
 from regloom.sources.tables import read_table
 
-from conftest import assert_same, duck_rows, rows_of, sample_dir
+from comparing import assert_same, duck_rows, rows_of, sample_dir
 
 HOT_ERN = "1000000000"
 
