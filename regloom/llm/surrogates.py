@@ -24,7 +24,9 @@ KINDS = {
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
              r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "iban": WORD_START + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}" + WORD_END,
-    "number": WORD_START + r"(?:\d{4}[ -]?){3}\d{4}" + WORD_END
+    # Card numbers; four groups out of a longer row of numbers are none.
+    "number": WORD_START + r"\d{16}" + WORD_END
+              + "|" + r"(?<!\d[ -])" + WORD_START + r"(?:\d{4}[ -]){3}\d{4}(?![ -]?\d)" + WORD_END
               + "|" + WORD_START + r"\d{3}-\d{2}-\d{4}" + WORD_END,
     "name": WORD_START + f"(?:{FEMALE}|{MALE})" + r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?" + WORD_END,
 }
