@@ -134,17 +134,18 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     Each bucket names at most three hubs: its most central document, the one
     that meets the most others over all bands, and two by a fixed order. Every
     member meets the hubs, so the pairs grow with the bucket, not its square,
-    and buckets of two or three documents give all their pairs.
+    and buckets of two or three documents give all their pairs. All joins
+    shuffle at every size, so that the disk needed grows with the input only.
     """
     buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
     sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(buckets.join(written(sizes, "bucket-sizes"), "bucket"), "bucket-members")
+    members = written(buckets.join(written(sizes, "bucket-sizes").hint("merge"), "bucket"), "bucket-members")
     met = written(members.groupBy("doc_id").agg(F.sum("n").alias("met")), "meetings")
     order = F.struct(F.xxhash64("doc_id"), "doc_id")
-    hubs = members.join(met, "doc_id").groupBy("bucket").agg(
+    hubs = members.join(met.hint("merge"), "doc_id").groupBy("bucket").agg(
         F.array(F.max(F.struct("met", "doc_id"))["doc_id"], F.min(order)["doc_id"],
                 F.max(order)["doc_id"]).alias("hubs"))
-    return (members.join(written(hubs, "bucket-hubs"), "bucket")
+    return (members.join(written(hubs, "bucket-hubs").hint("merge"), "bucket")
             .select("doc_id", F.explode(F.array_distinct("hubs")).alias("hub"))
             .where("doc_id <> hub")
             .select(F.least("doc_id", "hub").alias("doc_id"), F.greatest("doc_id", "hub").alias("hub"))
@@ -187,7 +188,7 @@ def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                                              ["doc_id", "hub"]).filter(pa.array(same, pa.bool_()))
 
     hub_bags = bags.select(F.col("doc_id").alias("hub"), F.col("bag").alias("hub_bag"))
-    return pairs.join(bags, "doc_id").join(hub_bags, "hub").select(
+    return pairs.hint("merge").join(bags, "doc_id").join(hub_bags.hint("merge"), "hub").select(
         "doc_id", "hub", "bag", "hub_bag").mapInArrow(run, "doc_id long, hub long")
 
 
@@ -207,8 +208,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     pairs = written(candidate_pairs(texts), "candidate-pairs")
     links = written(similar_pairs(docs, pairs), "similar-pairs")
     classes = connected_components(links, "doc_id", "hub")
-    labels = written(texts.select("digest", "doc_id").join(classes, texts.doc_id == classes.node, "left")
+    labels = written(texts.select("digest", "doc_id").join(classes.hint("merge"), texts.doc_id == classes.node, "left")
                      .select("digest", F.coalesce("component", "doc_id").alias("class_id")), "classes")
-    return (bands.select("doc_id", "digest").join(labels, "digest", "left")
+    return (bands.select("doc_id", "digest").join(labels.hint("merge"), "digest", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
             .withColumn("kept", F.col("doc_id") == F.col("class_id")))
