@@ -18,6 +18,7 @@ from regloom.operators import geography as G
 from regloom.operators import integrity as Q
 from regloom.operators import links as L
 from regloom.operators import matching as M
+from regloom.operators import statistics as ST
 from regloom.operators import units as U
 from regloom.plans import cycle as CY
 from regloom.plans.period import PeriodPlan
@@ -332,6 +333,11 @@ def enterprise_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.enterprise_hierarchy(_plan(spark, data_dir).cells)
 
 
+def enterprise_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every unit and reference of each linked enterprise, one per row."""
+    return L.enterprise_members(_plan(spark, data_dir).cells)
+
+
 def malformed_link_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current link cells that cannot be read as links."""
     return L.malformed_link_cells(_plan(spark, data_dir).cells)
@@ -492,6 +498,23 @@ def reporting_link_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.reporting_link_mismatches(_plan(spark, data_dir).cells)
 
 
+# -- statistics ---------------------------------------------------------------------------------
+def business_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enterprises, births, employment and turnover by region and industry division."""
+    return ST.business_population(_plan(spark, data_dir).all_enterprises)
+
+
+def enterprise_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures, employment and regions of stored enterprises that the period changes."""
+    plan = _plan(spark, data_dir)
+    return ST.enterprise_revisions(plan.t["enterprise_register"], plan.refreshed_enterprises)
+
+
+def survey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A survey sample of reporting units by permanent random number."""
+    return ST.survey_sample(_tables(spark, data_dir)["reporting_unit_register"])
+
+
 # -- whole period -----------------------------------------------------------------------------
 def period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births, returns, disappearances and changed references per legal unit."""
@@ -523,6 +546,19 @@ def add_calculated_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.published_counts(spark, root, [plan.period])
 
 
+def create_register(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create and publish the first register from the feed; one row per legal unit."""
+    work = run_dir(spark, "create_register")
+    root, t = f"{work}/register", _tables(spark, data_dir)
+    plan = CY.run_period(spark, root, PERIOD, {name: t[name] for name in CY.DELIVERED}, f"{work}/steps")
+    units = (plan.all_legal_units.select("ubrn", "ern")
+             .join(plan.all_reporting_units.select("ern", "rurn"), "ern")
+             .join(plan.all_local_units.select("rurn", "lurn"), "rurn"))
+    return units.join(plan.all_enterprises, "ern").select(
+        "ubrn", "ern", "rurn", "lurn", "paye_empees", "paye_jobs", "std_turnover", "cntd_turnover",
+        "grp_turnover", "app_turnover", "ent_turnover", "working_props", "employment", "region")
+
+
 def rerun_creates_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the period, then again on its own output; count what the rerun adds."""
     return CY.rerun_counts(spark, _tables(spark, data_dir).as_dict(), PERIOD,

@@ -48,9 +48,12 @@ def reporting_unit_edges(reporting_units: DataFrame) -> DataFrame:
 
 
 def local_unit_edges(local_units: DataFrame) -> DataFrame:
-    """ENT -> LOU and REU -> LOU for each local unit."""
-    return (_edge(local_units, "ENT", F.col("ern"), "LOU", F.col("lurn"))
-            .unionByName(_edge(local_units, "REU", F.col("rurn"), "LOU", F.col("lurn"))))
+    """ENT -> LOU and REU -> LOU for each local unit, in one pass over them."""
+    def edge(parent_type: str, parent_id: str):
+        return F.struct(F.lit(parent_type).alias("parent_type"), F.col(parent_id).alias("parent_id"),
+                        F.lit("LOU").alias("child_type"), F.col("lurn").alias("child_id"))
+
+    return local_units.select(F.inline(F.array(edge("ENT", "ern"), edge("REU", "rurn"))))
 
 
 def union_edges(*edges: DataFrame) -> DataFrame:
@@ -75,32 +78,20 @@ def edge_cells(edges: DataFrame) -> DataFrame:
                    & F.col("value").isNotNull() & (F.col("value") != "")))
 
 
-def fold_cells(edges: DataFrame) -> DataFrame:
-    """(row_key, qualifier, value, other_value) per cell key of a set of edges.
-
-    ``value`` and ``other_value`` are the smallest and largest value the
-    edges give the key; they differ only for a collision.  One grouped
-    aggregate with map-side partial aggregation; no key is collected.
-    """
-    return (edge_cells(edges).groupBy("row_key", "qualifier")
-            .agg(F.min("value").alias("value"), F.max("value").alias("other_value")))
-
-
-def split_folded(folded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cells to write, collisions) from ``fold_cells`` output."""
-    ok = folded.where(F.col("value") == F.col("other_value")).drop("other_value")
-    clash = folded.where(F.col("value") != F.col("other_value"))
-    return ok, clash
-
-
 def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cells to write, collisions) for a set of edges.
 
-    Identical cells collapse to one.  A (row_key, qualifier) given two
-    different values is a collision: it is reported with its smallest and
-    largest value and none of its cells is written.
+    Identical cells collapse to one.  A (row_key, qualifier) given different
+    values is a collision: none of its cells is written, and the collisions
+    hold one row for each of its values, however many there are.  ``edges`` is
+    read once for either result, so pass a written table.
     """
-    return split_folded(fold_cells(edges))
+    cells = edge_cells(edges)
+    folded = (cells.groupBy("row_key", "qualifier")
+              .agg(F.min("value").alias("value"), F.max("value").alias("_last")))
+    clashing = folded.where(F.col("value") != F.col("_last")).select("row_key", "qualifier")
+    return (folded.where(F.col("value") == F.col("_last")).drop("_last"),
+            cells.join(clashing, ["row_key", "qualifier"], "left_semi").distinct())
 
 
 def shared_references(feed_edges: DataFrame) -> DataFrame:

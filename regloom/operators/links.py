@@ -160,7 +160,36 @@ def retract_links(cells: DataFrame, ubrns: DataFrame) -> DataFrame:
                         & (F.col("qualifier") == "p_LEU"))
                 .join(ubrns.select(F.col("ubrn").alias("value")).distinct(), "value", "left_semi")
                 .select("row_key").distinct())
-    flagged = (cells.join(ref_rows, "row_key", "left_anti")
+    # Rows of other types stay as they are, so the very long row of a large
+    # enterprise never meets a join on its key.
+    can_go = F.substring_index("row_key", "~", 1).isin("LEU", "CH", "VAT", "PAYE")
+    flagged = (cells.where(can_go).join(ref_rows, "row_key", "left_anti")
                .join(leu_keys.withColumn("_retracted", F.lit(True)), "row_key", "left"))
-    return (flagged.where(F.col("_retracted").isNull() | (F.col("qualifier") == "p_ENT"))
-            .select("row_key", "qualifier", "value"))
+    kept = flagged.where(F.col("_retracted").isNull() | (F.col("qualifier") == "p_ENT"))
+    columns = ("row_key", "qualifier", "value")
+    return kept.select(*columns).unionByName(
+        cells.where(~F.coalesce(can_go, F.lit(False))).select(*columns))
+
+
+def enterprise_members(cells: DataFrame) -> DataFrame:
+    """Every unit and reference of an enterprise, at any depth, one per row.
+
+    Legal and reporting units come from their own pointer to the enterprise,
+    references from their legal unit's row, local units through their reporting
+    unit.  The largest enterprise gives many rows, not one large one.
+    """
+    def member(df: DataFrame, unit_type, unit_id: str, parent_type: str, parent_id: str) -> DataFrame:
+        kind = F.lit(unit_type) if isinstance(unit_type, str) else unit_type
+        return df.select("ern", kind.alias("unit_type"), F.col(unit_id).alias("unit_id"),
+                         F.lit(parent_type).alias("parent_type"), F.col(parent_id).alias("parent_id"))
+
+    leus = legal_unit_parents(cells)
+    refs = (_rows_of(cells, "LEU")
+            .where(F.col("qualifier").startswith("c_") & F.col("value").isin("CH", "VAT", "PAYE"))
+            .select(_id_of("LEU").alias("ubrn"), F.substring("qualifier", 3, 1 << 30).alias("ref"), "value"))
+    reus = parent_pointers(cells, "REU", "ENT", "rurn", "ern")
+    lous = parent_pointers(cells, "LOU", "REU", "lurn", "rurn")
+    return (member(leus, "LEU", "ubrn", "ENT", "ern")
+            .unionByName(member(refs.join(leus, "ubrn"), F.col("value"), "ref", "LEU", "ubrn"))
+            .unionByName(member(reus, "REU", "rurn", "ENT", "ern"))
+            .unionByName(member(lous.join(reus, "rurn"), "LOU", "lurn", "REU", "rurn")))

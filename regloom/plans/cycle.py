@@ -10,13 +10,18 @@ cuts the lineage between runs.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.config import ENTERPRISE, LEGAL_UNIT, LOCAL_UNIT, PUBLISHED_TABLES, REPORTING_UNIT
-from regloom.functions.text import unit_key
+from regloom.config import (ENTERPRISE, LEGAL_UNIT, LOCAL_UNIT, MEASURES, PUBLISHED_TABLES,
+                            REPORTING_UNIT)
+from regloom.functions.text import unit_key, whole_number
+from regloom.operators import edges as E
 from regloom.operators import integrity as Q
+from regloom.operators import links as L
+from regloom.operators import matching as M
 from regloom.plans.period import PeriodPlan
 from regloom.sources import snapshots as S
 
@@ -29,6 +34,9 @@ STORED_NAME = {
     "links": "link_cells",
 }
 
+#: Input tables that arrive anew each period.
+DELIVERED = ("unit_feed", "paye_extract", "vat_extract", "postcode_regions", "outward_regions")
+
 ID_COLUMN = {"enterprise": "ern", "legal_unit": "ubrn", "reporting_unit": "rurn",
              "local_unit": "lurn"}
 
@@ -65,17 +73,19 @@ def duplicate_ids(outputs: dict[str, DataFrame]) -> DataFrame:
 
 
 def publish_assembled(spark: SparkSession, root: str, plan: PeriodPlan) -> str:
-    """Stage the period's five tables, check their ids, then commit.
+    """Stage the period's five tables in the stored layout, check their ids, then commit.
 
+    The next period reads the publish as its stored register.
     The uniqueness check reads the staged files, so the assembly runs once;
     any duplicate id blocks the commit and the previous state stays visible.
     """
     attempt = S.begin_publish(spark, root, plan.period)
-    for name, df in plan.outputs().items():
-        S.write_table(root, name, plan.period, attempt, df)
+    stored = to_stored_layout(plan.outputs(), _first_day(plan.period))
+    for name in PUBLISHED_TABLES:
+        S.write_table(root, name, plan.period, attempt, stored[STORED_NAME[name]])
     # link cells that two edges give different values are kept out of the
     # links table and written beside the attempt for inspection
-    S.write_table(root, "_link_collisions", plan.period, attempt, plan.link_cells[1])
+    S.write_table(root, "link_collisions", plan.period, attempt, plan.link_cells[1])
     staged = {name: spark.read.parquet(S.table_path(root, name, plan.period, attempt))
               for name in PUBLISHED_TABLES}
     dups = duplicate_ids(staged).limit(20).collect()
@@ -85,6 +95,98 @@ def publish_assembled(spark: SparkSession, root: str, plan: PeriodPlan) -> str:
     return attempt
 
 
+def _first_day(period: str) -> _dt.datetime:
+    return _dt.datetime(int(period[:4]), int(period[4:]), 1)
+
+
+def empty_register(spark: SparkSession) -> dict[str, DataFrame]:
+    """A stored register without units or links, for the very first period."""
+    columns = {"enterprise_register": ENTERPRISE, "reporting_unit_register": REPORTING_UNIT,
+               "legal_unit_register": [c for c in LEGAL_UNIT if c != "ern"],
+               "local_unit_register": LOCAL_UNIT}
+    tables = {name: spark.createDataFrame([], ", ".join(f"{c} string" for c in ("row_key", *cols)))
+              for name, cols in columns.items()}
+    tables["link_cells"] = spark.createDataFrame(
+        [], "row_key string, qualifier string, value string, ts timestamp")
+    return tables
+
+
+def published_register(spark: SparkSession, root: str, period: str | None) -> dict[str, DataFrame]:
+    """A published period as the stored register of the next; empty without one."""
+    if period is None:
+        return empty_register(spark)
+    return {stored: S.read_published(spark, root, name, period)
+            for name, stored in STORED_NAME.items()}
+
+
+def run_period(spark: SparkSession, root: str, period: str, delivered: dict[str, DataFrame],
+               work_dir: str) -> PeriodPlan:
+    """Assemble ``period`` on top of the last publish under ``root`` and publish it there.
+
+    ``delivered`` holds the feed, both extracts and both lookups by input table
+    name.  Without an earlier publish this creates the first register.
+    """
+    stored = published_register(spark, root, S.last_period(spark, root, period))
+    plan = PeriodPlan({**stored, **delivered}, period).materialize(work_dir)
+    publish_assembled(spark, root, plan)
+    return plan
+
+
+def first_published(spark: SparkSession, root: str) -> DataFrame:
+    """(ern, first_period): the earliest published period that holds each enterprise."""
+    frames = [S.read_published(spark, root, "enterprise", p).select("ern", F.lit(p).alias("period"))
+              for p, state in S.period_states(spark, root).items() if state.attempts]
+    return reduce(DataFrame.unionByName, frames).groupBy("ern").agg(
+        F.min("period").alias("first_period"))
+
+
+def refresh_links(spark: SparkSession, root: str, period: str, unit_feed: DataFrame,
+                  work_dir: str) -> None:
+    """Rebuild a published period's links from the feed and its unit tables.
+
+    Only the links are replaced.  Feed units that no stored link ties to an
+    enterprise get no links.  Colliding cells are left out and written, with
+    all their values, to the attempt's ``link_collisions``.
+    """
+    stored = published_register(spark, root, period)
+    parents = L.legal_unit_parents(L.current_cells(stored["link_cells"]))
+    units = M.feed_units(unit_feed).join(parents, "ubrn")
+    edges = E.union_edges(E.legal_unit_edges(units), E.company_edges(units), E.vat_edges(units),
+                          E.paye_edges(units), E.reporting_unit_edges(stored["reporting_unit_register"]),
+                          E.local_unit_edges(stored["local_unit_register"]))
+    edges.write.parquet(f"{work_dir}/edges")
+    cells, collisions = E.link_cells(spark.read.parquet(f"{work_dir}/edges"))
+    written_at = F.lit(_first_day(period)).cast("timestamp").alias("ts")
+    S.replace_tables(spark, root, period, {
+        "links": cells.select("*", written_at), "link_collisions": collisions})
+
+
+def refresh_measures(spark: SparkSession, root: str, period: str,
+                     delivered: dict[str, DataFrame], work_dir: str) -> None:
+    """Refresh a published period's measures from revised extracts.
+
+    ``delivered`` holds unit_feed, paye_extract and vat_extract.  A measure
+    without a new value keeps the stored one; employment and the local units'
+    employees follow.  No unit is created, and readers see both changed tables
+    or neither.
+    """
+    stored = published_register(spark, root, period)
+    measures = PeriodPlan({**stored, **delivered}, period, work_dir=work_dir).measures
+    new = measures.select("ern", *[F.col(m).alias(f"new_{m}") for m in MEASURES])
+    enterprises = stored["enterprise_register"]
+    columns = enterprises.columns
+    fresh = enterprises.join(new, "ern", "left").withColumns(
+        {m: F.coalesce(f"new_{m}", whole_number(m)) for m in MEASURES})
+    props = F.coalesce(whole_number("working_props"), F.lit(0))
+    fresh = fresh.withColumn("employment", F.coalesce("paye_empees", F.lit(0)) + props)
+    local_units = stored["local_unit_register"]
+    staff = local_units.join(new.select("ern", "new_paye_empees"), "ern", "left").withColumn(
+        "employees", F.coalesce(F.col("new_paye_empees").cast("string"), "employees"))
+    S.replace_tables(spark, root, period, {
+        "enterprise": fresh.select(*_as_text(fresh, columns)),
+        "local_unit": staff.select(*local_units.columns)})
+
+
 def write_stored(spark: SparkSession, folder: str, plan: PeriodPlan,
                  written_at: _dt.datetime) -> dict[str, DataFrame]:
     """Write a period's outputs as stored register tables and read them back."""
@@ -105,9 +207,8 @@ def rerun(spark: SparkSession, tables: dict[str, DataFrame], period: str, folder
     ``folder`` and stand in for the register of the second run.
     """
     first = PeriodPlan(tables, period).materialize(f"{folder}/first-steps")
-    written_at = _dt.datetime(int(period[:4]), int(period[4:]), 1)
     again = dict(tables)
-    again.update(write_stored(spark, f"{folder}/first", first, written_at))
+    again.update(write_stored(spark, f"{folder}/first", first, _first_day(period)))
     return first, PeriodPlan(again, period, lookup=first.lookup)
 
 

@@ -115,8 +115,8 @@ class PeriodPlan:
 
     @cached_property
     def units(self) -> DataFrame:
-        """One row per feed id (ubrn, id and the feed's columns)."""
-        return self.members.drop("ern", "new_ern")
+        """One row per feed id (ubrn, id and the feed's columns), from the feed alone."""
+        return M.feed_units(self.t["unit_feed"])
 
     @cached_property
     def registered_erns(self) -> DataFrame:
@@ -288,21 +288,21 @@ class PeriodPlan:
 
     @cached_property
     def edges(self) -> DataFrame:
-        """Every edge of the period."""
-        return E.union_edges(self.feed_edges,
-                             E.reporting_unit_edges(self.all_reporting_units),
-                             E.local_unit_edges(self.all_local_units))
+        """Every edge of the period; the link cells and their collisions both read it."""
+        return self._shared("edges", E.union_edges(
+            self.feed_edges, E.reporting_unit_edges(self.all_reporting_units),
+            E.local_unit_edges(self.all_local_units)))
 
     @cached_property
     def link_cells(self) -> tuple[DataFrame, DataFrame]:
-        """(link cells to write, colliding cells), folded once for both."""
-        return E.split_folded(self._shared("link_cells", E.fold_cells(self.edges)))
+        """(link cells to write, colliding cells)."""
+        return E.link_cells(self.edges)
 
     #: Steps ``materialize`` writes, in dependency order.
     MATERIALIZED = ("members", "measures", "all_enterprises", "all_legal_units",
                     "all_reporting_units", "all_local_units")
 
-    def materialize(self, folder: str | None = None) -> "PeriodPlan":
+    def materialize(self, folder: str | None = None) -> PeriodPlan:
         """Write every shared step and unit table as a table and read it back.
 
         Jobs that write all five outputs call this first, so each output is
@@ -317,6 +317,8 @@ class PeriodPlan:
             df = getattr(self, name)
             if name in ("all_legal_units", "all_local_units"):
                 self.__dict__[name] = self._shared(name, df)
+        # The units are in the written table of members, so the feed isn't grouped again.
+        self.__dict__["units"] = self.members.drop("ern", "new_ern")
         return self
 
     def outputs(self) -> dict[str, DataFrame]:

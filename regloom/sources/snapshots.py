@@ -41,6 +41,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("action", T.StringType()),
     T.StructField("at", T.TimestampType()),
     T.StructField("note", T.StringType()),
+    T.StructField("tables", T.ArrayType(T.StringType())),  # null: all five
 ])
 
 
@@ -67,8 +68,8 @@ def read_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _append_log(spark: SparkSession, root: str, period: str, attempt: str, action: str,
-                note: str | None = None) -> None:
-    rec = spark.createDataFrame([(period, attempt, action, _now(), note)], LOG_SCHEMA)
+                note: str | None = None, tables: list[str] | None = None) -> None:
+    rec = spark.createDataFrame([(period, attempt, action, _now(), note, tables)], LOG_SCHEMA)
     rec.coalesce(1).write.mode("append").parquet(_log_path(root))
 
 
@@ -77,7 +78,7 @@ class PeriodState:
     """What the log says about one period."""
 
     period: str
-    visible_attempt: str | None      # attempt readers see, None when not visible
+    attempts: dict[str, str]         # table -> attempt readers see, empty when not visible
     unfinished: tuple[str, ...]      # begun after the last commit, never committed
 
 
@@ -85,19 +86,20 @@ def period_states(spark: SparkSession, root: str) -> dict[str, PeriodState]:
     """Resolve the log into the state of every period it mentions."""
     rows = read_log(spark, root).orderBy("at").collect()
     begun: dict[str, list[str]] = {}
-    visible: dict[str, str | None] = {}
+    visible: dict[str, dict[str, str]] = {}
     for r in rows:
         if r.action == "begin":
             begun.setdefault(r.period, []).append(r.attempt)
         elif r.action == "commit":
-            visible[r.period] = r.attempt
+            visible[r.period] = {**visible.get(r.period, {}),
+                                 **dict.fromkeys(r.tables or PUBLISHED_TABLES, r.attempt)}
             begun[r.period] = []
         elif r.action == "delete":
-            visible[r.period] = None
+            visible[r.period] = {}
         elif r.action == "supersede":
             begun[r.period] = [a for a in begun.get(r.period, []) if a != r.attempt]
     periods = set(begun) | set(visible)
-    return {p: PeriodState(p, visible.get(p), tuple(begun.get(p, ()))) for p in periods}
+    return {p: PeriodState(p, visible.get(p, {}), tuple(begun.get(p, ()))) for p in periods}
 
 
 def begin_publish(spark: SparkSession, root: str, period: str) -> str:
@@ -115,9 +117,13 @@ def write_table(root: str, table: str, period: str, attempt: str, df: DataFrame)
     df.write.mode("errorifexists").parquet(table_path(root, table, period, attempt))
 
 
-def commit_publish(spark: SparkSession, root: str, period: str, attempt: str) -> None:
-    """Write the completion marker: from now on readers see this attempt."""
-    _append_log(spark, root, period, attempt, "commit")
+def commit_publish(spark: SparkSession, root: str, period: str, attempt: str,
+                   tables: list[str] | None = None) -> None:
+    """Write the completion marker: from now on readers see this attempt.
+
+    ``tables`` names the tables that it replaces, by default all five.
+    """
+    _append_log(spark, root, period, attempt, "commit", tables=tables)
 
 
 def publish_period(spark: SparkSession, root: str, period: str,
@@ -138,24 +144,47 @@ def publish_period(spark: SparkSession, root: str, period: str,
     return attempt
 
 
+def replace_tables(spark: SparkSession, root: str, period: str,
+                   tables: dict[str, DataFrame]) -> str:
+    """Replace some tables of a published period together; returns the attempt.
+
+    Readers see the previous tables until one commit record shows all the new
+    ones.  The period's other tables stay as they are.
+    """
+    state = period_states(spark, root).get(period)
+    if not state or not state.attempts:
+        raise ValueError(f"period {period} is not published")
+    attempt = begin_publish(spark, root, period)
+    for name, df in tables.items():
+        write_table(root, name, period, attempt, df)
+    commit_publish(spark, root, period, attempt, [t for t in tables if t in PUBLISHED_TABLES])
+    return attempt
+
+
+def last_period(spark: SparkSession, root: str, before: str) -> str | None:
+    """The latest published period before ``before``, if there is one."""
+    return max((p for p, s in period_states(spark, root).items() if s.attempts and p < before),
+               default=None)
+
+
 def delete_period(spark: SparkSession, root: str, period: str) -> bool:
     """Remove ``period`` from every published table with a tombstone record.
 
     Returns False (and writes nothing) when the period is not published.
     """
     state = period_states(spark, root).get(period)
-    if not state or state.visible_attempt is None:
+    if not state or not state.attempts:
         return False
-    _append_log(spark, root, period, state.visible_attempt, "delete")
+    _append_log(spark, root, period, max(state.attempts.values()), "delete")
     return True
 
 
 def read_published(spark: SparkSession, root: str, table: str, period: str) -> DataFrame | None:
     """One published table of one period, as readers honouring the log see it."""
     state = period_states(spark, root).get(period)
-    if not state or state.visible_attempt is None:
+    if not state or table not in state.attempts:
         return None
-    return spark.read.parquet(table_path(root, table, period, state.visible_attempt))
+    return spark.read.parquet(table_path(root, table, period, state.attempts[table]))
 
 
 def published_counts(spark: SparkSession, root: str,
@@ -164,10 +193,10 @@ def published_counts(spark: SparkSession, root: str,
     states = period_states(spark, root)
     frames = []
     for p, st in sorted(states.items()):
-        if st.visible_attempt is None or (periods is not None and p not in periods):
+        if not st.attempts or (periods is not None and p not in periods):
             continue
         for name in PUBLISHED_TABLES:
-            df = spark.read.parquet(table_path(root, name, p, st.visible_attempt))
+            df = spark.read.parquet(table_path(root, name, p, st.attempts[name]))
             frames.append(df.agg(F.count(F.lit(1)).alias("row_count"))
                           .select(F.lit(name).alias("table_name"), F.lit(p).alias("period"),
                                   "row_count"))
