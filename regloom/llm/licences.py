@@ -34,7 +34,7 @@ SPELLINGS = {
     "per cent": "percent", "copyright owner": "copyright holder",
     "copyright owners": "copyright holders", "https": "http",
 }
-COPYRIGHT_LINE = r"(?mi)^[^\p{L}\p{N}(©]*(copyright\b(?! (holder|owner|notice))|\(c\)|©).*$"
+COPYRIGHT_LINE = r"(?mi)^[^\p{L}\p{N}(©\n]*+(copyright\b(?! (holder|owner|notice))|\(c\)|©).*$"
 
 
 def canonical(text: Column) -> Column:

@@ -27,8 +27,9 @@ ORDER = {kind: i for i, kind in enumerate(["assign", "access", "hex", "random"])
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 DIGEST = re.compile(r"(?i)(0x)?([0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})")
 UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
-# Words, numbers and capitals between separators.
-IDENTIFIER = re.compile(r"([A-Z]?[a-z]{2,}|[A-Z]{2,}(?![a-z])|\d+(?![A-Za-z])|[+/_=-])+")
+# Words, numbers and capitals between separators. No part gives back what it
+# took, so that the time grows with the length of the run only.
+IDENTIFIER = re.compile(r"(?:[A-Z]?[a-z]{2,}+|(?>[A-Z]{2,}(?![a-z]))|\d++(?![A-Za-z])|[+/_=-])++")
 CHARS_PER_TOKEN = 2.2
 SPAN = "struct<kind:string,start:long,end:long>"
 
@@ -47,9 +48,11 @@ def secret_spans(text: str | None, coder: RankEncoder) -> list[tuple[str, int, i
     text = text or ""
     spans = [(kind, m.start(), m.end()) for kind, pattern, group, least in KNOWN
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    taken = sorted((a, b) for _, a, b in spans)
+    taken, reach = sorted(((a, b) for _, a, b in spans), reverse=True), 0
     for m in RUN.finditer(text):
-        if not any(a < m.end() and m.start() < b for a, b in taken) and _random(m[0], coder):
+        while taken and taken[-1][0] < m.end():
+            reach = max(reach, taken.pop()[1])
+        if reach <= m.start() and _random(m[0], coder):
             spans.append(("random", m.start(), m.end()))
     return sorted(spans, key=lambda s: (s[1], ORDER[s[0]]))
 

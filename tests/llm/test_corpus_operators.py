@@ -155,12 +155,13 @@ def test_signatures_estimate_weighted_similarity():
 def test_secrets_by_shape_and_by_token_cost(spark):
     digest, random = "0123456789abcdef" * 2, "q7Zx9KpL2vWm4TnR8sYb3HcJ"
     rows = {1: f'API_KEY: "{random}" and {digest}', 2: f"see {random} there", 3: "password = short",
-            4: "a_long_identifier_made_of_words and 2024-01-01-final-version", 5: None, 6: ""}
+            4: "a_long_identifier_made_of_words and 2024-01-01-final-version", 5: None, 6: "",
+            7: "1" * 60 + "x"}
     df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     got = {r.doc_id: [(s.kind, rows[r.doc_id][s.start:s.end]) for s in r.spans]
            for r in secret_scan.find_secrets(df).collect()}
     assert got == {1: [("assign", f'API_KEY: "{random}'), ("hex", digest)], 2: [("random", random)],
-                   3: [], 4: [], 5: [], 6: []}
+                   3: [], 4: [], 5: [], 6: [], 7: []}
     clean = {r.doc_id: r.t for r in df.select("doc_id", secret_scan.redact(F.col("text")).alias("t")).collect()}
     assert clean == {**rows, 1: '[secret]" and [secret]', 2: "see [secret] there"}
 
