@@ -18,6 +18,7 @@ from regloom.operators import geography as G
 from regloom.operators import integrity as Q
 from regloom.operators import links as L
 from regloom.operators import matching as M
+from regloom.operators import measures as ME
 from regloom.operators import statistics as ST
 from regloom.operators import units as U
 from regloom.plans import cycle as CY
@@ -42,7 +43,8 @@ def _plan(spark: SparkSession, data_dir: str, period: str = PERIOD) -> PeriodPla
 
 
 def _per_enterprise(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
-    return _plan(spark, data_dir).measures.select("founder_ubrn", "ern", column)
+    plan = _plan(spark, data_dir)
+    return ME.single_measure(column, plan.members, plan.paye, plan.vat)
 
 
 # -- feed and extracts ---------------------------------------------------------------
@@ -161,9 +163,8 @@ def paye_empees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paye_empees_per_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """PAYE employees averaged per reference first, then summed per enterprise."""
-    return (_plan(spark, data_dir).measures
-            .select("founder_ubrn", "ern",
-                    F.col("paye_empees_per_reference").alias("paye_empees")))
+    return _per_enterprise(spark, data_dir, "paye_empees_per_reference").withColumnRenamed(
+        "paye_empees_per_reference", "paye_empees")
 
 
 def std_turnover(spark: SparkSession, data_dir: str) -> DataFrame:

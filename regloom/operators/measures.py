@@ -117,13 +117,16 @@ def vat_group_classes(refs: DataFrame, reps: DataFrame) -> DataFrame:
         "rep_turnover")
 
 
-def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame) -> DataFrame:
+def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame | None) -> DataFrame:
     """(ern, cntd_turnover, grp_turnover, app_turnover) for enterprises holding groups.
 
     A share is rep_turnover * weight / weight_sum in 38-digit decimals,
     truncated toward zero; it is null when any part is null or the sum is 0.
+    Without ``weights`` all shares are null.
     """
-    members = refs.select("vat_group", "ern").distinct().join(weights, "ern", "left")
+    members = refs.select("vat_group", "ern").distinct()
+    members = (members.withColumn("weight", F.lit(None).cast("bigint")) if weights is None
+               else members.join(weights, "ern", "left"))
     stats = group_statistics(members, reps)
     joined = members.join(stats.select("vat_group", "enterprises", "weight_sum", "rep_turnover"),
                           "vat_group")
@@ -140,6 +143,28 @@ def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame) -> Data
                  F.sum(share).cast("bigint").alias("app_turnover")))
 
 
+def single_measure(column: str, members: DataFrame, paye: DataFrame, vat: DataFrame) -> DataFrame:
+    """(founder_ubrn, ern, ``column``): one measure, from the extracts it needs.
+
+    PAYE measures don't read the VAT extract, and only the apportioned and the
+    total turnover read both.
+    """
+    if column == "ent_turnover":
+        return admin_measures(members, paye, vat).select("founder_ubrn", "ern", column)
+    if column.startswith("paye_"):
+        found = paye_measures(members, paye)
+    else:
+        refs = enterprise_vat_refs(members)
+        if column == "std_turnover":
+            found = standard_turnover(refs, vat)
+        else:
+            weights = paye_measures(members, paye).select("ern", F.col("paye_empees").alias("weight"))
+            found = group_turnover(refs, representative_turnover(refs, vat),
+                                   weights if column == "app_turnover" else None)
+    return (enterprise_founders(members).join(found.select("ern", column), "ern", "left")
+            .select("founder_ubrn", "ern", column))
+
+
 def admin_measures(members: DataFrame, paye: DataFrame, vat: DataFrame,
                    refs: DataFrame | None = None) -> DataFrame:
     """All seven measures, one row per enterprise of the members.

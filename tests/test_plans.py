@@ -48,3 +48,11 @@ def test_salted_lookup_join_gives_the_broadcast_result(spark):
     a = broadcast.assign(units, tier="tier")
     b = salted.assign(units, tier="tier")
     assert_same(rows_of(b), rows_of(a))
+
+
+@pytest.mark.parametrize("name, unread", [
+    ("paye_jobs", "vat_extract"), ("paye_empees", "vat_extract"), ("std_turnover", "paye_extract"),
+    ("cntd_turnover", "paye_extract"), ("grp_turnover", "paye_extract")])
+def test_a_measure_reads_only_its_extract(spark, name, unread):
+    read = getattr(jobs, name)(spark, sample_dir()).inputFiles()
+    assert read and not [f for f in read if unread in f]
