@@ -156,7 +156,7 @@ def test_secrets_by_shape_and_by_token_cost(spark):
     digest, random = "0123456789abcdef" * 2, "q7Zx9KpL2vWm4TnR8sYb3HcJ"
     rows = {1: f'API_KEY: "{random}" and {digest}', 2: f"see {random} there", 3: "password = short",
             4: "a_long_identifier_made_of_words and 2024-01-01-final-version", 5: None, 6: "",
-            7: "1" * 60 + "x"}
+            7: "internationalisation" * 9 + "9b"}
     df = spark.createDataFrame(list(rows.items()), "doc_id long, text string")
     got = {r.doc_id: [(s.kind, rows[r.doc_id][s.start:s.end]) for s in r.spans]
            for r in secret_scan.find_secrets(df).collect()}
