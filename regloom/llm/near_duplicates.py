@@ -4,7 +4,9 @@ A document is its five-word shingles, weighted by how often they occur. In a
 signature every shingle sends arrivals, a Poisson process whose rate is its
 weight, to random registers; a register keeps the shingle that came first. Two
 registers agree with the probability Jaccard similarity of the documents.
-Bands of registers bring candidates together; the texts decide.
+Bands of registers bring candidates together; the texts decide. Where many
+documents share a band, those not yet in one class also meet on their rarest
+shingles, which no two similar documents have entirely apart.
 """
 
 from __future__ import annotations
@@ -26,7 +28,10 @@ SIMILARITY = 0.8
 # probability 0.9993, at half the threshold with 0.09.
 BANDS, BAND_ROWS = 24, 6
 REGISTERS = BANDS * BAND_ROWS
+HUBS = 3
 SLICE_WORDS = 500_000
+# Shingles are counted by their first bits, to tell rare ones from common ones.
+COUNTED_BITS = 20
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -128,8 +133,16 @@ def band_table(docs: DataFrame) -> DataFrame:
     ).mapInArrow(run, "doc_id long, digest struct<a:long,b:int>, bands array<long>")
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs (doc_id, hub) of ``texts`` (doc_id, bands) that share a band.
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """bucket, doc_id and the bucket's size n, of ``texts`` (doc_id, bands)
+    that share a band with another."""
+    buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
+    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    return written(buckets.join(written(sizes, "bucket-sizes").hint("merge"), "bucket"), "bucket-members")
+
+
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (doc_id, hub) of bucket ``members`` with the hubs of their buckets.
 
     Each bucket names at most three hubs: its most central document, the one
     that meets the most others over all bands, and two by a fixed order. Every
@@ -137,9 +150,6 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     and buckets of two or three documents give all their pairs. All joins
     shuffle at every size, so that the disk needed grows with the input only.
     """
-    buckets = texts.select("doc_id", F.explode("bands").alias("bucket"))
-    sizes = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = written(buckets.join(written(sizes, "bucket-sizes").hint("merge"), "bucket"), "bucket-members")
     met = written(members.groupBy("doc_id").agg(F.sum("n").alias("met")), "meetings")
     order = F.struct(F.xxhash64("doc_id"), "doc_id")
     hubs = members.join(met.hint("merge"), "doc_id").groupBy("bucket").agg(
@@ -170,12 +180,94 @@ def shingle_bags(docs: DataFrame) -> DataFrame:
         run, "doc_id long, bag array<long>")
 
 
-def similar_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+def shingle_counts(bags: DataFrame) -> np.ndarray:
+    """How many elements of all ``bags`` start with each value of the first bits."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for b in batches:
+            total += np.bincount(_first_bits(b.column("bag").flatten().to_numpy()), minlength=len(total))
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["bits", "n"])
+
+    found = bags.select("bag").mapInArrow(run, "bits long, n long").groupBy("bits").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(1 << COUNTED_BITS, np.int64)
+    counts[found["bits"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _first_bits(items: np.ndarray) -> np.ndarray:
+    return (items.view(np.uint64) >> np.uint64(64 - COUNTED_BITS)).astype(np.int64)
+
+
+def rarest_shingles(bags: DataFrame, counts: np.ndarray) -> DataFrame:
+    """The rarest shingles of ``bags`` (doc_id, component, bag), one row each.
+
+    With all shingles in one order, the first that two similar documents share
+    comes early in both: within the first fifth of the longer one, and within
+    the first ninth, marked as ``early``, of the shorter one.
+    """
+    shared = bags.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            items, sizes, places = [], [], []
+            for x in b.column("bag"):
+                x = x.values.to_numpy()
+                n = len(x) - int(np.ceil(SIMILARITY * len(x) - 1e-6)) + 1
+                items.append(x[np.lexsort((x, shared.value[_first_bits(x)]))[:n]])
+                sizes.append(len(x))
+                places.append(np.arange(1, len(items[-1]) + 1))
+            if items:
+                row = np.repeat(np.arange(len(items)), [len(i) for i in items])
+                size, place = np.array(sizes)[row], np.concatenate(places)
+                early = place <= size - 2 * SIMILARITY / (1 + SIMILARITY) * size + 1 + 1e-6
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(items)), b.column("doc_id").take(pa.array(row)),
+                     b.column("component").take(pa.array(row)), pa.array(size), pa.array(place), pa.array(early)],
+                    ["item", "doc_id", "component", "size", "place", "early"])
+
+    return bags.select("doc_id", "component", "bag").mapInArrow(
+        run, "item long, doc_id long, component long, size long, place long, early boolean")
+
+
+def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """doc_id and component of the ``members`` of buckets in which not all have
+    met and that hold several components."""
+    labelled = written(members.where(F.col("n") > HUBS).join(
+        classes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select(
+        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bucket-components")
+    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
+    return labelled.join(mixed.where("a <> b").select("bucket").hint("merge"), "bucket").select(
+        "doc_id", "component").distinct()
+
+
+def rare_pairs(bags: DataFrame, open_docs: DataFrame) -> DataFrame:
+    """Pairs (doc_id, hub) of ``open_docs`` (doc_id, component) from different
+    components that can be similar: all that are, and few others.
+
+    Of each shingle's largest component no two documents are paired, so that
+    large groups of near copies are not compared with themselves.
+    """
+    rare = written(rarest_shingles(bags.join(open_docs.hint("merge"), "doc_id"), shingle_counts(bags)),
+                   "rare-shingles")
+    main = rare.groupBy("item", "component").agg(F.count("*").alias("n"), F.max("early").alias("early")).groupBy(
+        "item").agg(F.max(F.struct("n", "component"))["component"].alias("main"), F.count("*").alias("components"),
+                    F.max("early").alias("any_early")).where("components > 1 and any_early").select("item", "main")
+    rare = written(rare.join(main.hint("merge"), "item").withColumn("apart", F.col("component") != F.col("main")),
+                   "shared-rare-shingles")
+    common = f"{SIMILARITY / (1 + SIMILARITY)} * (a.size + b.size) - 1 - 1e-6"
+    can_match = F.expr(f"a.item = b.item and a.component <> b.component "
+                       f"and (a.size < b.size or a.size = b.size and a.doc_id < b.doc_id) "
+                       f"and a.size - a.place >= {common} and b.size - b.place >= {common}")
+    short, long = rare.where("early"), rare.hint("merge")
+    met = short.where("apart").alias("a").join(long.alias("b"), can_match).select("a.doc_id", F.col("b.doc_id").alias("hub"))
+    return met.union(short.where("not apart").alias("a").join(long.where("apart").alias("b"), can_match).select(
+        "a.doc_id", F.col("b.doc_id").alias("hub"))).distinct()
+
+
+def similar_pairs(bags: DataFrame, pairs: DataFrame) -> DataFrame:
     """The ``pairs`` (doc_id, hub) whose weighted Jaccard similarity, over all
     shingles of both texts, reaches ``SIMILARITY``."""
-    wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
-    bags = written(shingle_bags(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")), "shingle-bags")
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             left, right = b.column("bag"), b.column("hub_bag")
@@ -205,9 +297,17 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Texts with equal words are alike: one of them stands for all.
     texts = written(bands.where("digest is not null").groupBy("digest").agg(
         F.min(F.struct("doc_id", "bands")).alias("one")).select("digest", "one.*"), "distinct-texts")
-    pairs = written(candidate_pairs(texts), "candidate-pairs")
-    links = written(similar_pairs(docs, pairs), "similar-pairs")
+    members = bucket_members(texts)
+    pairs = written(candidate_pairs(members), "candidate-pairs")
+    wanted = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
+    bags = written(shingle_bags(docs.select("doc_id", "text").join(wanted.hint("merge"), "doc_id")), "shingle-bags")
+    links = written(similar_pairs(bags, pairs), "similar-pairs")
     classes = connected_components(links, "doc_id", "hub")
+    open_docs = written(unsettled(members, classes), "unsettled")
+    if not open_docs.isEmpty():
+        more = written(similar_pairs(bags, written(rare_pairs(bags, open_docs), "rare-pairs")), "more-similar-pairs")
+        if not more.isEmpty():
+            classes = connected_components(classes.union(more), "node", "component")
     labels = written(texts.select("digest", "doc_id").join(classes.hint("merge"), texts.doc_id == classes.node, "left")
                      .select("digest", F.coalesce("component", "doc_id").alias("class_id")), "classes")
     return (bands.select("doc_id", "digest").join(labels.hint("merge"), "digest", "left")

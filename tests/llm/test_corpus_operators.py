@@ -138,6 +138,17 @@ def test_near_duplicates_share_a_class(docs):
     assert got == {i: same.get(i, i) for i in TEXTS}
 
 
+def test_near_copies_meet_among_many_alike(spark):
+    """Pairs at 0.82 in a crowd that shares a template and is alike by 0.74."""
+    def words(name, n):
+        return [f"{name}x{i}" for i in range(n)]
+    texts = [(i, " ".join(words("all", 172) + words(f"pair{i // 2}", 10) + words(f"own{i}", 20)))
+             for i in range(1200)]
+    df = spark.createDataFrame(texts, "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(df).collect()}
+    assert got == {i: i - i % 2 for i, _ in texts}
+
+
 def test_signatures_estimate_weighted_similarity():
     """Registers agree as often as the probability Jaccard similarity says."""
     a, b = {k: 1.0 + k % 3 for k in range(300)}, {k: 1.0 + k % 2 for k in range(60, 360)}
