@@ -177,6 +177,20 @@ def test_secrets_by_shape_and_by_token_cost(spark):
     assert clean == {**rows, 1: '[secret]" and [secret]', 2: "see [secret] there"}
 
 
+def test_random_keys_are_found_beside_words_and_other_secrets():
+    """All keys are drawn at random for the test."""
+    rng, coder = np.random.default_rng(4), secret_scan.rank_encoder(default_tokenizer_path())
+    letters = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789")
+    for _ in range(500):
+        key = "".join(rng.choice(letters, 32))
+        text = f"/documents/information/international/{key}/readme"
+        assert any(a <= text.index(key) and b >= text.index(key) + 32
+                   for _, a, b in secret_scan.secret_spans(text, coder)), text
+    access = "AKIA" + "Q7" * 8
+    assert secret_scan.secret_spans(f"{access}/{key}", coder) == [("access", 0, 20), ("random", 20, 53)]
+    assert secret_scan.secret_spans("/usr/share/information/v2/international-files/part-00017", coder) == []
+
+
 def test_toxicity_learns_a_folded_lexicon(spark):
     filler = "the garden was quiet and green that day".split()
     texts = [" ".join([*filler[i % 5:], *(["you", "grumbleface"] if i % 2 else [])]) for i in range(80)]
