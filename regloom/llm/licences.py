@@ -1,7 +1,7 @@
 """Licence texts and notices, found by the digest of their canonical form.
 
-Case, punctuation, copyright lines and spelling variants don't change a
-licence. Whole texts, and each line on its own, are brought to one canonical
+Case, punctuation, titles, copyright lines and spelling variants don't change
+a licence. Whole texts, and each line on its own, are brought to one canonical
 form and hash-joined to the digests of known licences.
 """
 
@@ -35,22 +35,45 @@ SPELLINGS = {
     "copyright owners": "copyright holders", "https": "http",
 }
 COPYRIGHT_LINE = r"(?mi)^[^\p{L}\p{N}(©\n]*+(copyright\b(?! (holder|owner|notice))|\(c\)|©).*$"
+RIGHTS_LINE = r"(?mi)^[^\p{L}\p{N}\n]*+all rights reserved[^\p{L}\p{N}\n]*+$"
+# What stands above a licence's text, in canonical form.
+TITLE = (r"^(?:the )?(?:(?:mit|expat|isc|zlib|zlib libpng|apache|mozilla public|gnu (?:lesser |affero )?general public"
+         r"|(?:(?:new|revised|modified|simplified) )?bsd(?: [23] clause)?(?: (?:new|revised|modified|simplified)){0,3}"
+         r"|[23] clause bsd) license|attribution sharealike 4 0 international)"
+         r"(?: (?:mit|expat|isc|zlib))?(?: version \d| \d 0)?(?: (?:\d\d? )?(?:january|june|november) \d{4})?"
+         r"(?: http www apache org licenses)? (?=\S)")
+# Parts of a text that differ from copy to copy: who is not to be named as an
+# endorser, and the address of the Free Software Foundation.
+NAMED = r" neither the names? of .{1,200}? nor the names of (?:its |their |the |any )?contributors "
+ADDRESS = r" (?:51 franklin st|59 temple pl|675 mass ave)\w*(?: \w+){1,9}? usa "
+TEXT_END = "END OF TERMS AND CONDITIONS"
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words with single spaces, without copyright lines."""
+    """Lower-case words with single spaces, without title and copyright lines.
+
+    A title or 'All rights reserved' with nothing else stays.
+    """
     text = F.regexp_replace(F.coalesce(text, F.lit("")), COPYRIGHT_LINE, " ")
+    rest = F.regexp_replace(text, RIGHTS_LINE, " ")
+    text = F.when(rest.rlike(r"[\p{L}\p{N}]"), rest).otherwise(text)
     text = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     for variant, usual in SPELLINGS.items():
         text = F.replace(text, F.lit(f" {variant} "), F.lit(f" {usual} "))
     text = F.regexp_replace(text, r" (?:version|v) ?(\d+)(?: 0)?(?= )", " version $1")
-    return F.trim(text)
+    text = F.regexp_replace(text, NAMED, " neither the name of the copyright holder nor the names of its contributors ")
+    return F.trim(F.regexp_replace(F.trim(F.regexp_replace(text, ADDRESS, " ")), TITLE, ""))
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    """licence_id and text: full texts beside this module and usual notices."""
-    texts = [(p.stem, p.read_text("utf-8"))
+    """licence_id and text: full texts beside this module and usual notices.
+
+    Further wordings of a licence are files with ``_`` and a number after its
+    id. Texts with an appendix on how to apply them are known without it too.
+    """
+    texts = [(p.stem.partition("_")[0], p.read_text("utf-8"))
              for p in sorted(Path(__file__).with_name("licence_texts").glob("*.txt"))]
+    texts += [(spdx, "".join(text.partition(TEXT_END)[:2])) for spdx, text in texts if TEXT_END in text]
     notices = [(spdx, form.format(article + name)) for name, spdx in NAMES.items()
                for form in NOTICES for article in ("", "the ")]
     return spark.createDataFrame([*texts, *notices, ("all-rights-reserved", "All rights reserved.")],

@@ -214,6 +214,23 @@ def test_licences_by_canonical_form(spark):
     assert {tuple(r) for r in licences.scan_licences(df, known).collect()} == {(1, 0, "MIT"), (3, 2, "MIT")}
 
 
+def test_entire_licence_files_with_titles(spark):
+    known = licences.known_licences(spark)
+    text = {r.licence_id: r.text for r in known.where("length(text) > 500").orderBy(F.length("text")).collect()}
+    own = "Copyright (c) 2001, A. Person\nAll rights reserved.\n\n"
+    bsd = text["BSD-3-Clause"].replace("copyright holder nor", "Example Project nor")
+    files = {"MIT": "The MIT License (MIT)\n\n" + own + text["MIT"], "ISC": "ISC License\n\n" + own + text["ISC"],
+             "BSD-2-Clause": own + text["BSD-2-Clause"], "BSD-3-Clause": "BSD 3-Clause License\n\n" + own + bsd,
+             "Zlib": "zlib License\n\n" + own + text["Zlib"],
+             "GPL-2.0-only": text["GPL-2.0-only"].replace(
+                 "51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA",
+                 "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"),
+             **{i: text[i] for i in ("Apache-2.0", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "CC-BY-SA-4.0")}}
+    df = spark.createDataFrame(list(enumerate(files.values())), "doc_id long, text string")
+    found = licences.scan_licences(df, known).where("line = 0").collect()
+    assert {(r.doc_id, r.licence_id) for r in found} == set(enumerate(files))
+
+
 def test_surrogates_are_consistent_and_distinct(docs):
     got = {r.doc_id: r for r in surrogates.replace_personal_data(docs, "key").collect()}
     assert {i: r.text for i, r in got.items() if i not in (13, 14)} == {
