@@ -17,22 +17,32 @@ WORD_START = r"(?<![\p{L}\p{N}])"
 WORD_END = r"(?![\p{L}\p{N}])"
 FEMALE = r"(?:Mrs|Ms|Miss|Frau|Mme|Madame|Sra|Señora|Г-жа|Госпожа|Κυρία)"
 MALE = r"(?:Mr|Herr|Monsieur|Sr|Señor|Г-н|Господин|Κύριος)"
+EITHER = r"(?:Professor|Prof|Doctor|Dra|Dr)"
+TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? ){{1,3}}+"
+GROUP = "[0-9A-Fa-f]{1,4}"
 # Kinds of entities, in the order in which they are tried.
 KINDS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # Short forms start with a group of three digits or more, unlike slices in code.
+    "ipv6": r"(?<![\p{L}\p{N}:.])(?:" + f"(?:{GROUP}:){{7}}{GROUP}"
+            + f"|[0-9A-Fa-f]{{3,4}}(?::{GROUP}){{0,6}}::(?:{GROUP}(?::{GROUP}){{0,5}})?" + r")(?![\p{L}\p{N}:])",
     "ip": WORD_START + r"(?<!\.)(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "phone": r"(?<!\d)(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]?\d{3,4}(?!\d)"
-             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+             r"|(?<![\d+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d)"
+             # National numbers; groups out of a longer row of numbers are none.
+             + "|" + WORD_START + r"(?<!\d[ ./,-])(?:(?:1[.-])?[2-9]\d{2}(?:-[2-9]\d{2}-|\.[2-9]\d{2}\.)\d{4}"
+             r"|[2-9]\d{2} [2-9]\d{2} \d{4}"
+             r"|0[1-9]\d{0,3}[ /-]\d{3,4}[ -]?\d{3,5}|0[1-9](?:[ .]\d{2}){4})" + WORD_END + r"(?![ ./,-]\d)",
     "iban": WORD_START + r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}" + WORD_END,
     # Card numbers; four groups out of a longer row of numbers are none.
     "number": WORD_START + r"\d{16}" + WORD_END
               + "|" + r"(?<!\d[ -])" + WORD_START + r"(?:\d{4}[ -]){3}\d{4}(?![ -]?\d)" + WORD_END
               + "|" + WORD_START + r"\d{3}-\d{2}-\d{4}" + WORD_END,
-    "name": WORD_START + f"(?:{FEMALE}|{MALE})" + r"\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?" + WORD_END,
+    "name": WORD_START + TITLES + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?" + WORD_END,
 }
 # The first character is looked at before the costlier patterns are tried.
-ENTITY = KINDS["email"] + r"|(?=[\d+(\p{Lu}])(?:" + "|".join(
-    pattern for kind, pattern in KINDS.items() if kind != "email") + ")"
+ENTITY = KINDS["email"] + "|" + KINDS["ipv6"] + r"|(?=[\d+(\p{Lu}])(?:" + "|".join(
+    pattern for kind, pattern in KINDS.items() if kind not in ("email", "ipv6")) + ")"
 # Syllables of invented names, one for each hexadecimal digit.
 SYLLABLES = {
     "latin": "ba be da do fa ka la le ma mo na ra ro sa ta vi",
@@ -62,8 +72,8 @@ def _same_format(value: Column, digest: Column) -> Column:
 
 def _name(value: Column, digest: Column) -> Column:
     """An invented name with the title, script, gender and number of words."""
-    title = F.regexp_extract(value, r"^\S+ ", 0)
-    female = value.rlike(f"^{FEMALE}")
+    title = F.regexp_extract(value, f"^{TITLES}", 0)
+    female = title.rlike(rf"(?:^| ){FEMALE}\.? ")
 
     def word(script: str, skip: int) -> Column:
         names = F.array(*map(F.lit, SYLLABLES[script].split()))
@@ -72,7 +82,7 @@ def _name(value: Column, digest: Column) -> Column:
         return F.initcap(F.concat(*parts, end))
 
     def both(script: str) -> Column:
-        return F.concat(title, F.when(value.rlike(r"^\S+ \S+ "), F.concat(word(script, 8), F.lit(" ")))
+        return F.concat(title, F.when(value.rlike(rf"^{TITLES}\S+ "), F.concat(word(script, 8), F.lit(" ")))
                         .otherwise(""), word(script, 0))
     return (F.when(value.rlike(r" \p{IsCyrillic}"), both("cyrillic"))
             .when(value.rlike(r" \p{IsGreek}"), both("greek")).otherwise(both("latin")))
@@ -86,10 +96,13 @@ def surrogate(value: Column, key: str, turn: Column) -> Column:
     mail = F.concat(_same_format(F.substring_index(value, "@", 1), digest), mark, F.lit("@example."),
                     F.element_at(F.array(*map(F.lit, ("com", "net", "org"))), _hex(digest, 30) % 3 + 1))
     octets = [(_hex(digest, i) % (223 if i == 0 else 256) + int(i == 0)).cast("string") for i in range(4)]
+    # Addresses from the range that is reserved for documentation.
+    groups = [F.substring(digest, 4 * i + 1, 4) for i in range(6)]
     prefix = F.regexp_extract(value, r"^(?:\+\d{1,3}(?=[ .(-])|[A-Z]{2}(?=\d))?", 0)
     rest = F.substring(value, F.length(prefix) + 1, F.length(value))
     return (F.when(value.contains("@"), mail)
-            .when(value.rlike(r"^[\d.]+$") & value.contains("."), F.concat_ws(".", *octets))
+            .when(value.contains(":"), F.concat_ws(":", F.lit("2001:db8"), *groups))
+            .when(value.rlike(r"^\d+(?:\.\d+){3}$"), F.concat_ws(".", *octets))
             .when(value.rlike(r"^\p{L}\S* \p{Lu}\p{Ll}"), _name(value, digest))
             .otherwise(F.concat(prefix, _same_format(rest, digest))))
 

@@ -249,6 +249,32 @@ def test_surrogate_names_keep_title_and_script(spark):
     assert re.fullmatch(r"Г-жа [А-Я][а-я]+нова", got[2])
 
 
+@pytest.fixture(scope="module")
+def replaced(spark):
+    """Texts with surrogates, by text."""
+    def run(texts):
+        df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        return {texts[r.doc_id]: r.text for r in surrogates.replace_personal_data(df, "key").collect()}
+    return run
+
+
+def test_formats_of_personal_data(replaced):
+    """All numbers, addresses and names are made up for the test."""
+    phones = ["743-555-3824", "743.555.3824", "743 555 3824", "1-743-555-3824", "030 1234567", "0171/1234567",
+              "01 23 45 67 89"]
+    others = ["2001:db8:0:1:2:3:4:5", "fe80::1f:2", "Dr. Jones", "Prof. Dr. Anna Jones", "Frau Dr. Jones"]
+    rows = ["740 555 3824 12", "1 200 300 4000", "998 999 1000 1001", "100 200 300", "2024-01-02 12:30:45", "01.02.2024",
+            "x[10::2]", "std::add", "3.743.555.3824"]
+    got = replaced([f"See {x}, please." for x in [*phones, *others, *rows]])
+    for x in phones:
+        new = got[f"See {x}, please."]
+        assert x not in new and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", f"See {x}, please.")
+    for x in others:
+        assert x not in got[f"See {x}, please."] and "Jones" not in got[f"See {x}, please."]
+    assert re.fullmatch(r"See Frau Dr\. [A-Z][a-z]+rina, please\.", got["See Frau Dr. Jones, please."])
+    assert all(got[f"See {x}, please."] == f"See {x}, please." for x in rows)
+
+
 def test_forest_finds_most_nearest_vectors(spark):
     x = np.random.default_rng(2).normal(size=(5000, 16))
     x[7] = x[8] = x[50]
