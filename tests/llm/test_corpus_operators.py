@@ -275,6 +275,14 @@ def test_formats_of_personal_data(replaced):
     assert all(got[f"See {x}, please."] == f"See {x}, please." for x in rows)
 
 
+def test_mentions_of_one_person_or_number_agree(replaced):
+    """Names and numbers are made up for the test."""
+    text = "Mr Adam Smith came. Mr Smith left, said Smith. Call +1 (743) 555-3824 or +1 743 555 3824."
+    new = re.fullmatch(r"Mr (\w+) (\w+) came\. Mr (\w+) left, said (\w+)\. Call (.+) or (.+)\.", replaced([text])[text])
+    assert new[2] == new[3] == new[4] != "Smith" and new[1] not in ("Adam", new[2])
+    assert re.sub(r"\D", "", new[5]) == re.sub(r"\D", "", new[6]) != "17435553824"
+
+
 def test_forest_finds_most_nearest_vectors(spark):
     x = np.random.default_rng(2).normal(size=(5000, 16))
     x[7] = x[8] = x[50]
