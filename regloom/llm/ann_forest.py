@@ -1,8 +1,9 @@
 """Nearest neighbours by cosine from a forest of random-projection trees.
 
 Each tree halves the vectors at the median of a random projection, level by
-level. A query walks all trees through one priority queue, nearest cell first;
-the vectors of the cells it reaches are compared exactly.
+level. A vector is kept once, in the cell that its leaves in all trees make up.
+A query walks the trees through one priority queue, nearest leaf first; the
+vectors of every cell that has a leaf it reached are compared exactly.
 """
 
 from __future__ import annotations
@@ -20,12 +21,16 @@ from regloom.llm.frames import written
 
 # Vectors that the medians come from, at most; all vectors are indexed.
 FIT_ROWS = 20_000
-LEAF_ROWS = 1_000
-MAX_DEPTH = 11
-TREES = 4
+CELL_ROWS = 500
+# Shallower trees choose too coarsely; tables below so many rows need none.
+MIN_DEPTH, MAX_DEPTH = 3, 6
+SMALL_TABLE = 1_000
+TREES = 2
 # Share of each tree's leaves that a query may reach on average. Vectors
 # without clusters need this much for a recall of 0.9; clustered ones less.
-REACH = 0.3
+REACH = 0.55
+# Cosines that agree to so many decimals are ties.
+DECIMALS = 12
 
 
 @dataclass
@@ -88,7 +93,7 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 5, reach: float = RE
 
     ``vectors`` needs vec_id and embedding (array of numbers, all of one
     length); ``queries`` marks the rows to search for. The score is the cosine
-    in double precision, ties go to the smaller vec_id, and a row never finds
+    to ``DECIMALS`` decimals, ties go to the smaller vec_id, and a row never finds
     itself. Vectors that are null, zero, or hold nulls or non-finite numbers
     take no part. Equal vectors are indexed once, with their k + 1 smallest ids.
     """
@@ -105,43 +110,48 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 5, reach: float = RE
     out = "query_id long, vec_id long, score double"
     if not n:
         return vectors.sparkSession.createDataFrame([], f"query_id long, rank int, vec_id long, score double")
-    depth = min(MAX_DEPTH, max(0, int(np.log2(n / LEAF_ROWS))))
+    depth = int(np.clip(np.log2(n / CELL_ROWS) / TREES, MIN_DEPTH, MAX_DEPTH)) if n >= SMALL_TABLE else 0
     sample = points.orderBy(F.xxhash64("vector")).limit(FIT_ROWS).select("vector").toPandas()
     forest = Forest.fit(_unit(sample["vector"]), depth)
-    cells = max(1, int(np.ceil(reach * TREES * 2 ** depth))) if depth else 1
-    # Leaves beyond the deepest level are shared out, so that a task's group stays small.
-    shares = 1 + n // (2 ** depth * 4 * LEAF_ROWS)
+    leaves = 2 ** depth
+    most = max(1, int(np.ceil(reach * TREES * leaves)))
+    # Cells beyond the deepest level are shared out, so that a task's group stays small.
+    shares = 1 + n // (leaves ** TREES * 4 * CELL_ROWS)
+    # The leaves of all trees that make up each cell.
+    cell_leaves = np.indices((leaves,) * TREES).reshape(TREES, -1)
 
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
             if len(pdf):
-                for t, leaf in enumerate(forest.leaves(_unit(pdf["vector"]))[:TREES if depth else 1]):
-                    yield pdf.assign(cell=t << 32 | leaf, share=[i[0] % shares for i in pdf["ids"]])
+                cell = np.ravel_multi_index(forest.leaves(_unit(pdf["vector"])), (leaves,) * TREES)
+                yield pdf.assign(cell=cell, share=[i[0] % shares for i in pdf["ids"]])
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
             for query, vector in zip(pdf["vec_id"], _unit(pdf["vector"]) if len(pdf) else ()):
-                found = [t << 32 | leaf for t, leaf in forest.search(vector, cells)]
-                yield pd.DataFrame([(query, vector, c, s) for c in found for s in range(shares)],
+                reached = np.zeros((TREES, leaves), bool)
+                reached[tuple(zip(*forest.search(vector, most)))] = True
+                cells = np.flatnonzero(np.logical_or.reduce([r[x] for r, x in zip(reached, cell_leaves)]))
+                yield pd.DataFrame([(query, vector, c, s) for c in cells for s in range(shares)],
                                    columns=["vec_id", "vector", "cell", "share"])
 
     def compare(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or held.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        q, x = _unit(asked["vector"]), _unit(held["vector"])
-        # One more than asked for, as the query's own vector is among them.
-        take = min(k + 3, len(x))
-        best = np.argpartition(-(q @ x.T), take - 1, axis=1)[:, :take]
-        score = np.einsum("qd,qkd->qk", q, x[best])
-        rows = [(a, i, s) for a, js, ss in zip(asked["vec_id"], best, score)
-                for j, s in zip(js, ss) for i in held["ids"].iloc[j] if i != a]
+        rows = []
+        if len(asked) and len(held):
+            scores = (_unit(asked["vector"]) @ _unit(held["vector"]).T).round(DECIMALS)
+            # The query's own vector may be among them, with its k + 1 smallest ids.
+            take = min(k + 1, len(held))
+            last = np.partition(scores, -take, axis=1)[:, -take]
+            for query, score, least in zip(asked["vec_id"], scores, last):
+                best = [(-score[j], i) for j in np.flatnonzero(score >= least) for i in held["ids"].iloc[j] if i != query]
+                rows += [(query, i, -s) for s, i in heapq.nsmallest(k, best)]
         return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
 
     held = points.mapInPandas(index, "vector array<double>, ids array<long>, cell long, share long")
     asked = sound.where("asks").select("vec_id", "vector").mapInPandas(
         ask, "vec_id long, vector array<double>, cell long, share long")
     found = (asked.groupBy("cell", "share").cogroup(held.groupBy("cell", "share"))
-             .applyInPandas(compare, out).groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
+             .applyInPandas(compare, out))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,7 +1,8 @@
-"""Byte-level BPE encoders for whole corpora.
+"""BPE encoders for whole corpora.
 
 ``RankEncoder`` encodes each text with the ranked merges of ``tiktoken``.
-``TrieEncoder`` encodes distinct words by a walk over their trie. Both read a
+``TrieEncoder`` encodes distinct words by a walk over their trie.
+``WordEndEncoder`` is for vocabularies that mark the ends of words. All read a
 ``tokenizers`` vocabulary file and give the ids that library gives.
 """
 
@@ -16,6 +17,7 @@ from functools import lru_cache
 import numpy as np
 import regex
 import tiktoken
+from tokenizers import Tokenizer
 
 # The split pattern of this vocabulary family: contractions, words, numbers,
 # symbols, then white space.
@@ -24,6 +26,10 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
 # Chunks a worker remembers before it starts afresh (about 120 MB).
 CACHE_CHUNKS = 700_000
 NO_MERGE = 1 << 40
+# White space of this length is encoded apart: the split pattern would run out
+# of stack on much longer runs.
+BLANK_RUN = 100_000
+BLANKS = re.compile(r"[^\S\x1c-\x1f]+")
 
 
 def default_tokenizer_path() -> str:
@@ -67,12 +73,31 @@ class RankEncoder:
         ranks = {t.encode("latin-1"): i for t, i in self._id.items()}
         self._ranked = tiktoken.Encoding("ranked", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks,
                                          special_tokens=self._special)
+        self._one_piece = tiktoken.Encoding("one piece", pat_str=r"(?s:.+)", mergeable_ranks=ranks,
+                                            special_tokens={})
+
+    def _encode_long(self, text: str) -> array:
+        """Token ids of a text that may hold very long white space.
+
+        The last blank of a run belongs to the word after it, if there is one.
+        """
+        ids, at = array("I"), 0
+        for run in BLANKS.finditer(text):
+            if run.end() - run.start() >= BLANK_RUN:
+                last = run.end() == len(text) or text.startswith(tuple(self._special), run.end())
+                end = run.end() if last else run.end() - 1
+                ids.extend(self._ranked.encode(text[at:run.start()], allowed_special="all"))
+                ids.extend(self._one_piece.encode_ordinary(text[run.start():end]))
+                at = end
+        ids.extend(self._ranked.encode(text[at:], allowed_special="all"))
+        return ids
 
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers;
         null is empty."""
         encode = self._ranked.encode
-        return [array("I", encode(t or "", allowed_special="all")).tobytes() for t in texts]
+        return [(array("I", encode(t or "", allowed_special="all")) if len(t or "") < BLANK_RUN
+                 else self._encode_long(t)).tobytes() for t in texts]
 
     def encode_batch(self, texts: list[str | None]) -> list[np.ndarray]:
         """Token ids of each text as arrays of unsigned 32-bit integers."""
@@ -184,13 +209,13 @@ class TrieEncoder(RankEncoder):
         parts = text.split(" ")
         if not self._irregular.search(text):
             return parts
-        out = parts[:1]
+        out, chunk = [], parts[:1]
         for p in parts[1:]:
             if p and not p[0].isspace():
-                out.append(p)
-            else:
-                out[-1] += " " + p
-        return out
+                out.append(" ".join(chunk))
+                chunk = []
+            chunk.append(p)
+        return [*out, " ".join(chunk)]
 
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers;
@@ -236,6 +261,72 @@ class TrieEncoder(RankEncoder):
         return {c: b"".join(map(words, ws)) for c, ws in zip(chunks, split)}
 
 
+class WordEndEncoder:
+    """Encodes texts with a vocabulary that ignores case and white space and
+    marks the last character of each word.
+
+    No token crosses a blank, so each chunk between blanks is encoded once and
+    remembered. Chunks of printable ASCII go through ranked merges, where the
+    mark is one more byte at the word's end; all others go through the
+    vocabulary's own library.
+    """
+
+    MARK = "\x01"
+    WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+    END_OF_WORD = "</w>"
+    # Longer chunks hardly ever repeat.
+    REMEMBERED = 100
+
+    def __init__(self, path: str):
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        if spec["model"]["end_of_word_suffix"] != self.END_OF_WORD:
+            raise ValueError(f"{path}: the vocabulary doesn't mark the ends of words")
+        self._library = Tokenizer.from_file(path)
+        self._special = [t["content"] for t in spec["added_tokens"]]
+        table, ranks = _byte_alphabet(), {}
+        for token, i in spec["model"]["vocab"].items():
+            word = token.removesuffix(self.END_OF_WORD)
+            if token not in self._special:
+                ranks[(word.translate(table) + self.MARK * (word != token)).encode("latin-1")] = i
+        self._ranked = tiktoken.Encoding("words", pat_str=f"[^{self.MARK}]+{self.MARK}",
+                                         mergeable_ranks=ranks, special_tokens={})
+        self._chunks: dict[str, bytes] = {"": b""}
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        if chunk.isascii() and chunk.isprintable() and not any(s in chunk for s in self._special):
+            words = self.WORD.findall(chunk.lower())
+            ids = self._ranked.encode_ordinary(self.MARK.join([*words, ""]))
+        else:
+            ids = self._library.encode(chunk, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers;
+        null is empty."""
+        if len(self._chunks) > CACHE_CHUNKS:
+            self._chunks = {"": b""}
+        known, out = self._chunks, []
+        for text in texts:
+            chunks = (text or "").replace("\n", " ").split(" ")
+            found = list(map(known.get, chunks))
+            if None in found:
+                for i, ids in enumerate(found):
+                    if ids is None:
+                        chunk = chunks[i]
+                        found[i] = known.get(chunk) or self._encode_chunk(chunk)
+                        if len(chunk) <= self.REMEMBERED:
+                            known[chunk] = found[i]
+            out.append(b"".join(found))
+        return out
+
+
+@lru_cache(maxsize=2)
+def word_end_encoder(path: str) -> WordEndEncoder:
+    """One encoder per vocabulary file and Python process."""
+    return WordEndEncoder(path)
+
+
 @lru_cache(maxsize=2)
 def rank_encoder(path: str) -> RankEncoder:
     """One encoder per vocabulary file and Python process."""

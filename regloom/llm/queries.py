@@ -6,11 +6,15 @@ texts, token ids or files, so that results are easy to compare.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.llm import (ann_forest, bpe_round_trip, licences, near_duplicates, packing,
-                         secret_scan, snapshot_dedup, surrogates, token_files, toxicity)
+from regloom.llm import (ann_forest, bpe_round_trip, licences, near_duplicates, online_packing,
+                         packing, secret_scan, snapshot_dedup, surrogates, token_files, toxicity)
 from regloom.session import run_dir
 from regloom.sources.tables import read_table
 
@@ -86,3 +90,17 @@ def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its personal data replaced."""
     return surrogates.replace_personal_data(read_table(spark, data_dir, "documents"),
                                             key=spark.conf.get("spark.regloom.surrogateKey", "regloom"))
+
+
+def online_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in 2048-token sequences, with a checksum for their ids."""
+    def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = b.column("token_ids")
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"), b.column("start"), pc.list_value_length(ids).cast(pa.int64()),
+                 token_files.ids_crc32(ids), *[b.column(c) for c in ("doc_tokens", "sequence_id", "offset")]],
+                ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
+
+    return online_packing.pack_online(read_table(spark, data_dir, "documents")).mapInArrow(
+        checked, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long")

@@ -22,9 +22,13 @@ MALE = r"(?:Mr|Herr|Monsieur|Sr|Señor|Г-н|Господин|Κύριος)"
 EITHER = r"(?:Professor|Prof|Doctor|Dra|Dr)"
 TITLES = rf"(?:(?:{FEMALE}|{MALE}|{EITHER})\.? ){{1,3}}+"
 GROUP = "[0-9A-Fa-f]{1,4}"
+# Mail domains: all labels at once, or as many as end in letters. Only the first
+# way can be long, as the matcher keeps a stack frame for each label it may give back.
+DOMAIN = (r"(?:[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++(?<=\.[A-Za-z]{2,63})"
+          r"|(?:[A-Za-z0-9-]+\.){1,126}[A-Za-z]{2,})")
 # Kinds of entities, in the order in which they are tried.
 KINDS = {
-    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@" + DOMAIN,
     # Short forms start with a group of three digits or more, unlike slices in code.
     "ipv6": r"(?<![\p{L}\p{N}:.])(?:" + f"(?:{GROUP}:){{7}}{GROUP}"
             + f"|[0-9A-Fa-f]{{3,4}}(?::{GROUP}){{0,6}}::(?:{GROUP}(?::{GROUP}){{0,5}})?" + r")(?![\p{L}\p{N}:])",

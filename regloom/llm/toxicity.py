@@ -31,7 +31,8 @@ EXCEPTIONS = ("trash can", "trash bag", "trash collection", "class clown", "clow
 # Cyrillic and Greek letters that look like Latin ones, and the Latin letters.
 LOOKALIKES = str.maketrans("авеикмнорстухіјѕԁɡαεικνορτυχ", "abeukmhopctyxijsdgaeikvoptux")
 DIGITS = str.maketrans("013457@$!|", "oieastasil")
-CODED = re.compile(r"[013457@$!|]+(?=[^\W\d_])")
+CODED = re.compile(r"[013457@$!|]+")
+LETTER = re.compile(r"[^\W\d_]")
 WORD = re.compile(r"[^\W_]+")
 
 
@@ -42,7 +43,7 @@ def fold(text: str | None) -> str:
     if not text.isascii():
         text = unicodedata.normalize("NFKD", text).translate(LOOKALIKES)
         text = "".join(c for c in text if not unicodedata.combining(c)) if not text.isascii() else text
-    return CODED.sub(lambda m: m[0].translate(DIGITS), text)
+    return CODED.sub(lambda m: m[0].translate(DIGITS) if LETTER.match(text, m.end()) else m[0], text)
 
 
 def in_training(doc_id) -> F.Column:
@@ -69,12 +70,17 @@ class ToxicityModel:
         """Per text: 1, matched weight, and matched weight per hundred words."""
         machine, rows = self._machine(), []
         for text in map(fold, texts):
-            total = 0.0
+            total, found = 0.0, []
             if self.weights:
-                for end, (size, weight) in machine.iter_long(text):
-                    before, after = text[end - size:end - size + 1], text[end + 1:end + 2]
-                    if not (end >= size and before.isalpha()) and not after.isalpha():
-                        total += weight
+                for end, (size, weight) in machine.iter(text):
+                    start = end + 1 - size
+                    if not (start and text[start - 1].isalpha()) and not text[end + 1:end + 2].isalpha():
+                        found.append((start, -size, weight))
+            # Of whole words and phrases that overlap, the first and longest counts.
+            after = 0
+            for start, minus, weight in sorted(found):
+                if start >= after:
+                    total, after = total + weight, start - minus
             words = 1 + text.count(" ") + text.count("\n")
             rows.append((1.0, np.log1p(total), np.log1p(100 * total / words)))
         return np.array(rows).reshape(-1, 3)
