@@ -272,7 +272,9 @@ class WordEndEncoder:
     """
 
     MARK = "\x01"
-    WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+    # Stands between chunks that are encoded together, as a word of its own.
+    BETWEEN = "\x02"
+    WORD = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|\x02|[^\s\x02a-z0-9]+")
     END_OF_WORD = "</w>"
     # Longer chunks hardly ever repeat.
     REMEMBERED = 100
@@ -291,15 +293,24 @@ class WordEndEncoder:
                 ranks[(word.translate(table) + self.MARK * (word != token)).encode("latin-1")] = i
         self._ranked = tiktoken.Encoding("words", pat_str=f"[^{self.MARK}]+{self.MARK}",
                                          mergeable_ranks=ranks, special_tokens={})
+        self._between = ranks[(self.BETWEEN + self.MARK).encode()]
         self._chunks: dict[str, bytes] = {"": b""}
 
-    def _encode_chunk(self, chunk: str) -> bytes:
-        if chunk.isascii() and chunk.isprintable() and not any(s in chunk for s in self._special):
-            words = self.WORD.findall(chunk.lower())
-            ids = self._ranked.encode_ordinary(self.MARK.join([*words, ""]))
-        else:
+    def _is_plain(self, text: str) -> bool:
+        return text.isascii() and text.isprintable() and not any(s in text for s in self._special)
+
+    def _encode_chunks(self, chunks: list[str]) -> dict[str, bytes]:
+        """Each chunk's token ids as little-endian unsigned 32-bit integers."""
+        plain = chunks if self._is_plain("".join(chunks)) else list(filter(self._is_plain, chunks))
+        words = self.WORD.findall(self.BETWEEN.join(plain).lower())
+        ids = np.array(self._ranked.encode_ordinary(self.MARK.join([*words, ""])), "<u4")
+        ends = np.flatnonzero(ids == self._between).tolist()
+        data = ids.tobytes()
+        out = {c: data[4 * a + 4:4 * b] for c, a, b in zip(plain, [-1, *ends], [*ends, len(ids)])}
+        for chunk in set(chunks).difference(out) if plain is not chunks else ():
             ids = self._library.encode(chunk, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+            out[chunk] = array("I", ids).tobytes()
+        return out
 
     def encode_bytes(self, texts: list[str | None]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers;
@@ -310,13 +321,12 @@ class WordEndEncoder:
         for text in texts:
             chunks = (text or "").replace("\n", " ").split(" ")
             found = list(map(known.get, chunks))
-            if None in found:
-                for i, ids in enumerate(found):
-                    if ids is None:
-                        chunk = chunks[i]
-                        found[i] = known.get(chunk) or self._encode_chunk(chunk)
-                        if len(chunk) <= self.REMEMBERED:
-                            known[chunk] = found[i]
+            gaps = [i for i, ids in enumerate(found) if ids is None]
+            if gaps:
+                new = self._encode_chunks([chunks[i] for i in gaps])
+                for i in gaps:
+                    found[i] = new[chunks[i]]
+                known.update((c, ids) for c, ids in new.items() if len(c) <= self.REMEMBERED)
             out.append(b"".join(found))
         return out
 
