@@ -15,6 +15,7 @@ from regloom.config import DEFAULT_POSTCODE, MEASURES
 from regloom.operators import cells as C
 from regloom.operators import edges as E
 from regloom.operators import geography as G
+from regloom.operators import groups as GR
 from regloom.operators import integrity as Q
 from regloom.operators import links as L
 from regloom.operators import matching as M
@@ -202,6 +203,15 @@ def vat_group_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _plan(spark, data_dir).vat_group_classes()
 
 
+def enterprise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enterprises joined by shared VAT groups, and each such group's turnover."""
+    plan = _plan(spark, data_dir)
+    refs = plan.vat_refs
+    return GR.enterprise_groups(ME.enterprise_founders(plan.members), refs,
+                                ME.representative_turnover(refs, plan.vat),
+                                ME.standard_turnover(refs, plan.vat))
+
+
 def employment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored enterprise's employment recomputed beside the stored figure."""
     return U.enterprise_employment_check(_tables(spark, data_dir)["enterprise_register"])

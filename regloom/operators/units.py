@@ -138,7 +138,7 @@ def new_legal_units(births: DataFrame, period: str) -> DataFrame:
     """Legal-unit rows for units born this period.
 
     ``births`` has ubrn, ern, the unit's feed columns, paye_jobs (the new
-    enterprise's) and stored_prn (a well-formed stored prn, else null).
+    enterprise's) and stored_prn (null when there is none).
     """
     return births.select(
         "ubrn", "ern",

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regloom.config import ENTERPRISE, LEGAL_UNIT, LOCAL_UNIT, MEASURES, REPORTING_UNIT
+from regloom.functions.text import is_blank
 from regloom.operators import edges as E
 from regloom.operators import links as L
 from regloom.operators import matching as M
@@ -35,8 +36,6 @@ from regloom.operators.geography import RegionLookup
 from regloom.session import run_dir
 from regloom.sources.extracts import read_paye, read_vat
 
-PRN_FORMAT = r"^0\.[0-9]{9}$"
-
 
 class PeriodPlan:
     """The lazily built DataFrames of one period's assembly.
@@ -222,10 +221,10 @@ class PeriodPlan:
         """Legal-unit rows for this period's births.
 
         A unit whose missing parent already holds it in the stored legal units
-        (same ubrn and ern) gets no new row.  A returning unit keeps a
-        well-formed stored prn.
+        (same ubrn and ern) gets no new row.  A returning unit keeps its stored
+        prn as it is, unless that is blank.
         """
-        kept = (self.stored_legal_units.where(F.col("prn").rlike(PRN_FORMAT))
+        kept = (self.t["legal_unit_register"].where(~is_blank("prn"))
                 .groupBy("ubrn").agg(F.min("prn").alias("stored_prn")))
         already = self.stored_legal_units.select("ubrn", "ern").distinct()
         births = (self.births.select("ubrn")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regloom.config import INPUT_TABLES
+from regloom.session import run_dir
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +16,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def written_step(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and read it back.
+
+    This cuts the lineage: later steps scan the table, and a lost executor
+    costs a re-read, not a recomputation.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @dataclass
 class InputTables:
     """Lazily opened input tables of one folder, by table name."""
