@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regloom.config import EDGE
+from regloom.sources.tables import written_step
 
 
 def _edge(df: DataFrame, parent_type: str, parent_id, child_type: str, child_id) -> DataFrame:
@@ -78,19 +79,26 @@ def edge_cells(edges: DataFrame) -> DataFrame:
                    & F.col("value").isNotNull() & (F.col("value") != "")))
 
 
+def fold_cells(cells: DataFrame) -> DataFrame:
+    """One row per (row_key, qualifier): value, and whether its cells clash, that is differ."""
+    return (cells.groupBy("row_key", "qualifier")
+            .agg(F.min("value").alias("value"), F.max("value").alias("_last"))
+            .select("row_key", "qualifier", "value", (F.col("value") != F.col("_last")).alias("clashes")))
+
+
 def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cells to write, collisions) for a set of edges.
 
     Identical cells collapse to one.  A (row_key, qualifier) given different
     values is a collision: none of its cells is written, and the collisions
-    hold one row for each of its values, however many there are.  ``edges`` is
-    read once for either result, so pass a written table.
+    hold one row for each of its values, however many there are.  The cells are
+    grouped once, into a written table; only the few clashing keys are joined
+    back to ``edges``, so pass a written table.
     """
     cells = edge_cells(edges)
-    folded = (cells.groupBy("row_key", "qualifier")
-              .agg(F.min("value").alias("value"), F.max("value").alias("_last")))
-    clashing = folded.where(F.col("value") != F.col("_last")).select("row_key", "qualifier")
-    return (folded.where(F.col("value") == F.col("_last")).drop("_last"),
+    folded = written_step(fold_cells(cells), "link-cells")
+    clashing = folded.where("clashes").select("row_key", "qualifier")
+    return (folded.where(~F.col("clashes")).drop("clashes"),
             cells.join(clashing, ["row_key", "qualifier"], "left_semi").distinct())
 
 
