@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from regloom.config import DEFAULT_POSTCODE, MEASURES
 from regloom.operators import cells as C
 from regloom.operators import edges as E
+from regloom.operators import editing as ED
 from regloom.operators import geography as G
 from regloom.operators import groups as GR
 from regloom.operators import integrity as Q
@@ -521,6 +522,17 @@ def enterprise_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.enterprise_revisions(plan.t["enterprise_register"], plan.refreshed_enterprises)
 
 
+def turnover_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored enterprises whose turnover changed implausibly for their division."""
+    plan = _plan(spark, data_dir)
+    return ED.turnover_outliers(plan.t["enterprise_register"], plan.refreshed_enterprises)
+
+
+def impute_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every enterprise's turnover, from its nearest donors where it is missing."""
+    return ED.impute_turnover(_plan(spark, data_dir).all_enterprises)
+
+
 def survey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A survey sample of reporting units by permanent random number."""
     return ST.survey_sample(_tables(spark, data_dir)["reporting_unit_register"])
