@@ -25,7 +25,9 @@ TRAIN_ROWS = 20_000
 LEXICON_WORDS = 5_000
 MIN_DOCUMENTS = 8
 MIN_LOG_ODDS = 2.5
-# Harmless phrases that hold insulting words.
+# Longer words are in no lexicon.
+MAX_LETTERS = 40
+# Harmless phrases that hold insulting words; more are learned.
 EXCEPTIONS = ("trash can", "trash bag", "trash collection", "class clown", "clown fish",
               "sore loser", "pond scum")
 # Cyrillic and Greek letters that look like Latin ones, and the Latin letters.
@@ -108,11 +110,16 @@ def _fit_curve(x: np.ndarray, y: np.ndarray) -> list[float]:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Learn lexicon weights and the curve from labelled documents.
+    """Learn lexicon weights, exceptions and the curve from labelled documents.
 
     ``labels`` has doc_id and toxic (0 or 1); other values and nulls are left
     out. At most ``TRAIN_ROWS`` of them are used, the same ones each time.
-    Without labelled documents of both kinds every text scores 0.
+    Without labelled documents of both kinds every text scores 0. The lexicon
+    holds at most ``LEXICON_WORDS`` words, each of at most ``MAX_LETTERS`` letters,
+    from at least ``MIN_DOCUMENTS`` toxic documents and with log odds above
+    ``MIN_LOG_ODDS``. An exception is a lexicon word with the word beside it, where
+    at least ``MIN_DOCUMENTS`` clean documents have the pair and toxic ones don't
+    have it more often.
     """
     chosen = (labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAIN_ROWS))
@@ -121,7 +128,7 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     def words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:
             counts = Counter((w, t) for text, t in zip(pdf["text"], pdf["toxic"])
-                             for w in {"", *WORD.findall(fold(text))} if len(w) < 40)
+                             for w in {"", *WORD.findall(fold(text))} if len(w) <= MAX_LETTERS)
             yield pd.DataFrame([(w, n * t, n * (1 - t)) for (w, t), n in counts.items()],
                                columns=["word", "toxic", "clean"])
 
@@ -135,7 +142,22 @@ def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     toxic, clean = top.loc[0, ["toxic", "clean"]].astype(float)
     odds = np.log((top["toxic"] + 0.5) / toxic) - np.log((top["clean"] + 0.5) / clean)
     keep = (odds > MIN_LOG_ODDS) & (top["word"] != "")
-    model = ToxicityModel(dict(zip(top["word"][keep], odds[keep].astype(float))), [0.0, 0.0, 0.0])
+    weights = dict(zip(top["word"][keep], odds[keep].astype(float)))
+
+    def pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in frames:
+            counts = Counter()
+            for text, t in zip(pdf["text"], pdf["toxic"]):
+                words = fold(text).split(" ")
+                counts.update((p, t) for p in {f"{a} {b}" for a, b in zip(words, words[1:]) if a in weights or b in weights})
+            yield pd.DataFrame([(p, n * t, n * (1 - t)) for (p, t), n in counts.items()],
+                               columns=["phrase", "toxic", "clean"])
+
+    harmless = (train.mapInPandas(pairs, "phrase string, toxic long, clean long").groupBy("phrase")
+                .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+                .where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("toxic") / toxic <= F.col("clean") / clean))
+                .orderBy(F.desc("clean"), "phrase").limit(LEXICON_WORDS).toPandas())
+    model = ToxicityModel(weights, [0.0, 0.0, 0.0], (*EXCEPTIONS, *harmless["phrase"]))
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in frames:

@@ -205,6 +205,18 @@ def test_toxicity_learns_a_folded_lexicon(spark):
     assert toxicity.learn(df, labels.limit(0)).score(["grumbleface"])[0] < 0.5
 
 
+def test_exceptions_hide_whole_words_only(spark):
+    """Harmless pairs are learned; a pair that only starts like one hides nothing."""
+    filler = "the garden was quiet and green that day".split()
+    texts = [" ".join([*filler[i % 5:], *("you grumbleface" if i % 2 else "now" if i % 30 else "a grumbleface fish").split()])
+             for i in range(240)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.learn(df, df.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic")))
+    assert "grumbleface fish" in model.exceptions and "you grumbleface" not in model.exceptions
+    fish, fishmonger = model.score(["a grumbleface fish", "you grumbleface fishmonger"])
+    assert fishmonger > 0.5 > fish
+
+
 def test_licences_by_canonical_form(spark):
     known = licences.known_licences(spark)
     mit = known.where("licence_id = 'MIT' and length(text) > 500").first().text
