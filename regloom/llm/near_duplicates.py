@@ -237,8 +237,9 @@ def unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
         classes.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")), "bucket-components")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b"))
-    return labelled.join(mixed.where("a <> b").select("bucket").hint("merge"), "bucket").select(
-        "doc_id", "component").distinct()
+    # Written first: a join in the aggregate's own stage couldn't split a large bucket.
+    mixed = written(mixed.where("a <> b").select("bucket"), "mixed-buckets")
+    return labelled.join(mixed.hint("merge"), "bucket").select("doc_id", "component").distinct()
 
 
 def rare_pairs(bags: DataFrame, open_docs: DataFrame) -> DataFrame:
