@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regloom.functions.text import col, outward_code
+from regloom.sources.tables import written_step
 
 #: Largest cleaned lookup (rows) that is broadcast to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -62,11 +63,6 @@ def derive_outward_lookup(postcode_regions: DataFrame) -> DataFrame:
     return clean_lookup(derived, "outward").select(F.col("code").alias("outward"), "region")
 
 
-def _bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 @dataclass
 class RegionLookup:
     """Cleaned lookups plus the join strategy chosen from their checked size."""
@@ -89,10 +85,10 @@ class RegionLookup:
         """
         if outward_rule not in ("drop_last3", "first4"):
             raise ValueError(f"unknown outward rule {outward_rule!r}")
-        full = clean_lookup(postcode_regions).cache()
-        outward = clean_lookup(outward_regions).cache()
-        return cls(full, outward, _bounded(full, max_broadcast_rows),
-                   _bounded(outward, max_broadcast_rows), outward_rule)
+        full = written_step(clean_lookup(postcode_regions), "full-postcodes")
+        outward = written_step(clean_lookup(outward_regions), "outward-codes")
+        return cls(full, outward, full.count() <= max_broadcast_rows,
+                   outward.count() <= max_broadcast_rows, outward_rule)
 
     def outward_code(self, postcode: str | Column) -> Column:
         if self.outward_rule == "first4":

@@ -16,16 +16,18 @@ from pyspark.sql import functions as F
 KEY = ("row_key", "qualifier")
 
 
-def sorted_cells(cells: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Cells without null values, range-partitioned and sorted by (row_key, qualifier)."""
+def sorted_cells(cells: DataFrame) -> DataFrame:
+    """Cells without null values, range-partitioned and sorted by (row_key, qualifier).
+
+    The number of partitions follows the data: adaptive execution joins small ones.
+    """
     kept = cells.where(F.col("value").isNotNull())
-    parts = partitions or kept.sparkSession.sparkContext.defaultParallelism
-    return kept.repartitionByRange(parts, *KEY).sortWithinPartitions(*KEY)
+    return kept.repartitionByRange(*KEY).sortWithinPartitions(*KEY)
 
 
-def write_sorted(cells: DataFrame, path: str, partitions: int | None = None) -> None:
+def write_sorted(cells: DataFrame, path: str) -> None:
     """Write cells so the files, read in name order, are globally sorted."""
-    sorted_cells(cells, partitions).write.mode("errorifexists").parquet(path)
+    sorted_cells(cells).write.mode("errorifexists").parquet(path)
 
 
 def key_range_bucket(splits) -> F.Column:
@@ -36,8 +38,7 @@ def key_range_bucket(splits) -> F.Column:
     return bucket.cast("int")
 
 
-def write_key_ranges(cells: DataFrame, path: str, splits,
-                     partitions: int | None = None) -> None:
+def write_key_ranges(cells: DataFrame, path: str, splits) -> None:
     """Write cells into one folder per key range, each range sorted.
 
     A large range spreads over several range partitions, so no single task
@@ -45,8 +46,7 @@ def write_key_ranges(cells: DataFrame, path: str, splits,
     """
     bucketed = cells.where(F.col("value").isNotNull()) \
         .select(key_range_bucket(splits).alias("bucket"), *KEY, "value")
-    parts = partitions or cells.sparkSession.sparkContext.defaultParallelism
-    (bucketed.repartitionByRange(parts, "bucket", *KEY)
+    (bucketed.repartitionByRange("bucket", *KEY)
      .sortWithinPartitions("bucket", *KEY)
      .write.mode("errorifexists").partitionBy("bucket").parquet(path))
 
