@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from regloom.config import DEFAULT_POSTCODE, MEASURES
 from regloom.operators import cells as C
+from regloom.operators import disclosure as D
 from regloom.operators import edges as E
 from regloom.operators import editing as ED
 from regloom.operators import geography as G
@@ -22,6 +23,7 @@ from regloom.operators import links as L
 from regloom.operators import matching as M
 from regloom.operators import measures as ME
 from regloom.operators import statistics as ST
+from regloom.operators import surveys as SV
 from regloom.operators import units as U
 from regloom.plans import cycle as CY
 from regloom.plans.period import PeriodPlan
@@ -30,7 +32,7 @@ from regloom.sources import cell_files as CF
 from regloom.sources import extracts as X
 from regloom.sources import feed as FD
 from regloom.sources import snapshots as S
-from regloom.sources.tables import InputTables, rows_with_key_matching, rows_with_key_prefix
+from regloom.sources.tables import InputTables, rows_with_key_matching, rows_with_key_prefix, written_step
 
 #: The period the jobs assemble when none is given.
 PERIOD = "202406"
@@ -538,6 +540,44 @@ def survey_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.survey_sample(_tables(spark, data_dir)["reporting_unit_register"])
 
 
+def sample_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reporting units a survey must draw in each industry division."""
+    return SV.sample_allocation(_tables(spark, data_dir)["reporting_unit_register"])
+
+
+def calibrated_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey weights that reproduce the units of each division and region.
+
+    Regions without a drawn unit are written beside the weights, as undrawn_regions.
+    """
+    weights, undrawn = SV.calibrated_weights(_tables(spark, data_dir)["reporting_unit_register"])
+    out = run_dir(spark, "calibrated_weights")
+    undrawn.write.parquet(f"{out}/undrawn_regions")
+    weights.write.parquet(f"{out}/weights")
+    return spark.read.parquet(f"{out}/weights")
+
+
+def undrawn_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regions with reporting units of which the survey sample holds none."""
+    return SV.calibrated_weights(_tables(spark, data_dir)["reporting_unit_register"])[1]
+
+
+def business_demography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Births, deaths, active and surviving legal units by year and industry division."""
+    return ST.business_demography(_tables(spark, data_dir)["legal_unit_register"])
+
+
+def safe_population_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The population table without figures that reveal a single enterprise."""
+    return D.safe_population_table(_plan(spark, data_dir).all_enterprises)
+
+
+def measure_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantiles of employment and turnover by region and division, from stored summaries."""
+    summaries = ST.distribution_summaries(_plan(spark, data_dir).all_enterprises)
+    return ST.measure_distributions(written_step(summaries, "distribution-summaries"))
+
+
 # -- whole period -----------------------------------------------------------------------------
 def period_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Births, returns, disappearances and changed references per legal unit."""
