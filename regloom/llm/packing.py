@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regloom.llm.bpe import default_tokenizer_path, rank_encoder
-from regloom.llm.frames import sliced, written
+from regloom.llm.frames import id_lists, sliced, written
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def cut_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
-               tokenizer_path: str | None = None) -> DataFrame:
-    """Token pieces of every document: doc_id, piece, start, length, ids_crc32.
+               tokenizer_path: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Token pieces of every document: doc_id, piece, start, length, ids_crc32,
+    and token_ids if asked for.
 
     A document's ids are its text's ids and ``end_id``; null text is empty.
     Only longer documents are cut: the first piece takes what is left over,
@@ -39,21 +40,22 @@ def cut_pieces(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
         encoder = rank_encoder(tokenizer_path or default_tokenizer_path())
         end = np.array([end_id], "<u4").tobytes()
         for batch in sliced(batches):
-            rows = []
+            rows, pieces = [], []
             ids = encoder.encode_bytes(batch.column("text").to_pylist())
             for doc_id, data in zip(batch.column("doc_id").to_pylist(), ids):
                 data += end
                 n, at, piece = len(data) // 4, 0, 0
                 while at < n:
                     size = (n - at) % capacity or capacity
-                    rows.append((doc_id, piece, at, size,
-                                 zlib.crc32(data[4 * at:4 * (at + size)])))
+                    pieces.append(data[4 * at:4 * (at + size)])
+                    rows.append((doc_id, piece, at, size, zlib.crc32(pieces[-1])))
                     at, piece = at + size, piece + 1
-            yield pa.RecordBatch.from_pandas(pd.DataFrame(
+            out = pa.RecordBatch.from_pandas(pd.DataFrame(
                 rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype(
                 {"doc_id": "Int64", "piece": "int32"}), preserve_index=False)
+            yield out.append_column("token_ids", id_lists(pieces)) if with_ids else out
 
-    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
+    return docs.select("doc_id", "text").mapInArrow(run, PIECES + ", token_ids array<int>" * with_ids)
 
 
 def match_gaps(counts: dict[int, int], capacity: int) -> pd.DataFrame:
@@ -136,7 +138,15 @@ def pack(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, capacity: int = 1024, end_id: int = 2,
-                   tokenizer_path: str | None = None) -> DataFrame:
-    """Pieces of all documents with their places in sequences of ``capacity``."""
-    pieces = written(cut_pieces(docs, capacity, end_id, tokenizer_path), "pieces")
-    return pack(pieces, capacity)
+                   tokenizer_path: str | None = None, with_ids: bool = False) -> DataFrame:
+    """Pieces of all documents with their places in sequences of ``capacity``.
+
+    ``with_ids`` adds their token ids, ready to train from. Rows with a repeated
+    doc_id are documents of their own.
+    """
+    pieces = cut_pieces(docs, capacity, end_id, tokenizer_path, with_ids)
+    if not with_ids:
+        return pack(written(pieces, "pieces"), capacity)
+    # Only lengths and places are sorted; the ids join them at the end.
+    pieces = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(pieces.drop("token_ids"), capacity).join(pieces.select("row", "token_ids"), "row").drop("row")
