@@ -43,8 +43,8 @@ def take_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' token pieces and their places in training sequences."""
-    return packing.pack_documents(docs)
+    """The documents' token pieces, with their ids and places in training sequences."""
+    return packing.pack_documents(docs, with_ids=True)
 
 
 STAGES = [
