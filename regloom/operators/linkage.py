@@ -39,9 +39,10 @@ def comparable(units: DataFrame, unit_id: str, name: str, address: str, postcode
 
 
 def _name_keys(units: DataFrame) -> DataFrame:
-    """(unit_id, key): the name, whole and without each one of its characters, at either part of the place.
+    """(unit, key): the name, whole and without each one of its characters, at either part of the place.
 
-    Names one edit apart share at least one of these.
+    Names one edit apart share at least one of these. ``unit`` is a hash of the
+    unit_id, which keeps these many rows short.
     """
     name = F.substring("name", 1, KEY_LETTERS)
     spellings = F.concat(F.array(name), F.transform(
@@ -51,7 +52,7 @@ def _name_keys(units: DataFrame) -> DataFrame:
     return (units.where("name is not null").select("unit_id", F.explode(F.array_distinct(spellings)).alias("spelling"),
                                                    places.alias("places"))
             .select("unit_id", F.explode("places").alias("place"), "spelling")
-            .select("unit_id", F.xxhash64("place", "spelling").alias("key")))
+            .select(F.xxhash64("unit_id").alias("unit"), F.xxhash64("place", "spelling").alias("key")))
 
 
 def candidate_pairs(new: DataFrame, stored: DataFrame) -> DataFrame:
@@ -60,9 +61,17 @@ def candidate_pairs(new: DataFrame, stored: DataFrame) -> DataFrame:
         return a.withColumnRenamed("unit_id", "new_id").join(b.withColumnRenamed("unit_id", "stored_id"), list(on)).select(
             "new_id", "stored_id")
 
+    def ids(units: DataFrame, side: str) -> DataFrame:
+        return units.select(F.xxhash64("unit_id").alias(side), F.col("unit_id").alias(f"{side}_id"))
+
+    # A unit has dozens of keys. Estimates from the size of the stored records miss
+    # that and would broadcast them, so the join is told to shuffle.
+    near = (_name_keys(new).withColumnRenamed("unit", "new")
+            .join(_name_keys(stored).withColumnRenamed("unit", "stored").hint("merge"), "key")
+            .select("new", "stored").distinct())
     place = ("address", "postcode")
     few = stored.groupBy(*place).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") <= FEW_UNITS)
-    return pairs(_name_keys(new), _name_keys(stored), "key").union(
+    return near.join(ids(new, "new"), "new").join(ids(stored, "stored"), "stored").select("new_id", "stored_id").union(
         pairs(new.select("unit_id", *place), stored.select("unit_id", *place).join(few, list(place), "left_semi"),
               *place)).distinct()
 

@@ -7,6 +7,7 @@ import random
 import pytest
 
 from regloom.operators import linkage as LK
+from regloom.sources.tables import written_step
 
 FIELDS = "unit_id string, name string, address string, postcode string"
 
@@ -51,3 +52,15 @@ def test_candidates_grow_with_the_records(records):
     """A third of the stored units share an address, yet few pairs are compared."""
     new, stored, n = records
     assert LK.candidate_pairs(new, stored).count() < 2 * n
+
+
+def test_name_keys_are_never_broadcast(spark, records, capsys):
+    """A record has dozens of keys, which the size of its file doesn't show."""
+    new, stored, _ = records
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1g")
+    try:
+        LK.candidate_pairs(written_step(new, "test-new"), written_step(stored, "test-stored")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin [key#" in capsys.readouterr().out
