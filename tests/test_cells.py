@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from regloom import jobs
 from regloom.operators import cells as C
 from regloom.sources.tables import read_lookup_csv, read_lookup_table, read_text_csv
@@ -42,3 +44,14 @@ def test_catalog_lookup_is_renamed(spark):
         .createOrReplaceTempView("outward_lookup_test")
     rows = read_lookup_table(spark, "outward_lookup_test", "postcodeout").collect()
     assert [tuple(r) for r in rows] == [("QA1", "R1")]
+
+
+def test_link_rows_hold_current_cells_after_one_shuffle(spark, tmp_path, capsys):
+    cells = [("LEU~1", "p_ENT", "10", 1), ("LEU~1", "p_ENT", "11", 2), ("LEU~1", "c_5", "CH", 1),
+             ("LEU~1", "c_5", "", 2), ("LEU~2", "p_ENT", "", 1), ("ENT~11", "c_1", "LEU", 1), ("ENT~11", "c_1", "LEU", 1)]
+    spark.createDataFrame(cells, "row_key string, qualifier string, value string, ts int").withColumn(
+        "ts", F.timestamp_seconds("ts")).write.parquet(f"{tmp_path}/link_cells.parquet")
+    rows = jobs.cells_to_rows(spark, str(tmp_path))
+    assert {r.row_key: r.cells for r in rows.collect()} == {"LEU~1": {"p_ENT": "11"}, "ENT~11": {"c_1": "LEU"}}
+    jobs.cells_to_rows(spark, str(tmp_path)).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
