@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regloom.config import EDGE
@@ -43,6 +43,19 @@ def paye_edges(units: DataFrame) -> DataFrame:
     return _edge(refs, "LEU", F.col("ubrn"), "PAYE", F.col("_ref"))
 
 
+def reference_edges(units: DataFrame) -> DataFrame:
+    """The company, VAT and PAYE edges in one pass over the units; repeats are kept."""
+    def refs(kind: str, values: Column) -> Column:
+        filled = F.filter(values.cast("array<string>"), lambda x: F.trim(x) != "")
+        pairs = F.transform(filled, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("ref")))
+        return F.coalesce(pairs, F.array().cast("array<struct<kind:string,ref:string>>"))
+
+    found = units.select("ubrn", F.inline(F.concat(
+        refs("CH", F.array("company_no")), refs("VAT", F.col("vat_refs")), refs("PAYE", F.col("paye_refs")))))
+    return found.select(F.lit("LEU").alias("parent_type"), F.col("ubrn").alias("parent_id"),
+                        F.col("kind").alias("child_type"), F.col("ref").alias("child_id"))
+
+
 def reporting_unit_edges(reporting_units: DataFrame) -> DataFrame:
     """ENT -> REU for each reporting unit."""
     return _edge(reporting_units, "ENT", F.col("ern"), "REU", F.col("rurn"))
