@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from regloom.config import EDGE
-from regloom.sources.tables import written_step
+from regloom.sources.tables import broadcast_if_few, written_step
 
 
 def _edge(df: DataFrame, parent_type: str, parent_id, child_type: str, child_id) -> DataFrame:
@@ -44,9 +44,9 @@ def paye_edges(units: DataFrame) -> DataFrame:
 
 
 def reference_edges(units: DataFrame) -> DataFrame:
-    """The company, VAT and PAYE edges in one pass over the units; repeats are kept."""
+    """The company, VAT and PAYE edges in one pass over the units, each once per unit row."""
     def refs(kind: str, values: Column) -> Column:
-        filled = F.filter(values.cast("array<string>"), lambda x: F.trim(x) != "")
+        filled = F.array_distinct(F.filter(values.cast("array<string>"), lambda x: F.trim(x) != ""))
         pairs = F.transform(filled, lambda x: F.struct(F.lit(kind).alias("kind"), x.alias("ref")))
         return F.coalesce(pairs, F.array().cast("array<struct<kind:string,ref:string>>"))
 
@@ -105,12 +105,13 @@ def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     Identical cells collapse to one.  A (row_key, qualifier) given different
     values is a collision: none of its cells is written, and the collisions
     hold one row for each of its values, however many there are.  The cells are
-    grouped once, into a written table; only the few clashing keys are joined
-    back to ``edges``, so pass a written table.
+    grouped once, into a written table; only the clashing keys are joined back
+    to ``edges``, so these should come from written tables.  Clashes are rare:
+    while their keys are few these are broadcast, and the cells stay in place.
     """
     cells = edge_cells(edges)
     folded = written_step(fold_cells(cells), "link-cells")
-    clashing = folded.where("clashes").select("row_key", "qualifier")
+    clashing = broadcast_if_few(folded.where("clashes").select("row_key", "qualifier"), "clashing-keys")
     return (folded.where(~F.col("clashes")).drop("clashes"),
             cells.join(clashing, ["row_key", "qualifier"], "left_semi").distinct())
 

@@ -14,13 +14,14 @@ def feed_units(unit_feed: DataFrame) -> DataFrame:
 
     Repeated ids collapse to one unit.  When the repeats differ, the smallest
     row (comparing all columns) is kept, so every part of a job, and every
-    recomputation of it, sees the same unit.
+    recomputation of it, sees the same unit.  The rows are grouped by ubrn, so
+    a join on it needs no further shuffle of them.
     """
     others = [c for c in unit_feed.columns if c != "id"]
     return (unit_feed.where(F.col("id").isNotNull())
-            .groupBy("id")
-            .agg(F.min(F.struct(*others)).alias("_u"))
-            .select(F.col("id").cast("string").alias("ubrn"), "id", "_u.*"))
+            .groupBy(F.col("id").cast("string").alias("ubrn"))
+            .agg(F.min(F.struct("id", *others)).alias("_u"))
+            .select("ubrn", "_u.*"))
 
 
 def match_legal_units(units: DataFrame, parents: DataFrame) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from regloom.functions.text import add_nullable
 from regloom.sources.extracts import QUARTERS
+from regloom.sources.tables import written_step
 
 VAT_REF = r"^[0-9]{12}$"
 
@@ -52,7 +53,7 @@ def paye_by_reference(paye: DataFrame) -> DataFrame:
     """
     row_total = add_nullable(*[F.col(q) for q in QUARTERS])
     row_values = sum(F.col(q).isNotNull().cast("int") for q in QUARTERS)
-    return (paye.distinct()
+    return (paye.repartition("payeref").distinct()
             .groupBy("payeref")
             .agg(F.sum("dec_jobs").alias("dec_jobs"),
                  F.sum(row_total).alias("jobs_total"),
@@ -80,10 +81,15 @@ def enterprise_vat_refs(members: DataFrame) -> DataFrame:
             .withColumn("vat_group", F.substring("vatref", 1, 9)))
 
 
+def _distinct_rows(vat: DataFrame, record_type: int) -> DataFrame:
+    """The extract's rows of one type, exact repeats once, dealt out by reference for the joins."""
+    return vat.where(F.col("record_type") == record_type).repartition("vatref").distinct()
+
+
 def representative_turnover(refs: DataFrame, vat: DataFrame) -> DataFrame:
     """(vat_group, rep_turnover, representatives) from type-1 rows the feed holds."""
     held = refs.select("vatref").distinct()
-    return (vat.distinct().where(F.col("record_type") == 1)
+    return (_distinct_rows(vat, 1)
             .join(held, "vatref", "left_semi")
             .groupBy(F.substring("vatref", 1, 9).alias("vat_group"))
             .agg(F.sum("turnover").alias("rep_turnover"),
@@ -92,8 +98,7 @@ def representative_turnover(refs: DataFrame, vat: DataFrame) -> DataFrame:
 
 def standard_turnover(refs: DataFrame, vat: DataFrame) -> DataFrame:
     """(ern, std_turnover): type-0 turnover over each enterprise's references."""
-    standard = (vat.distinct().where(F.col("record_type") == 0)
-                .select("vatref", "turnover"))
+    standard = _distinct_rows(vat, 0).select("vatref", "turnover")
     return (refs.select("ern", "vatref").join(standard, "vatref")
             .groupBy("ern").agg(F.sum("turnover").alias("std_turnover")))
 
@@ -127,6 +132,7 @@ def group_turnover(refs: DataFrame, reps: DataFrame, weights: DataFrame | None)
     members = refs.select("vat_group", "ern").distinct()
     members = (members.withColumn("weight", F.lit(None).cast("bigint")) if weights is None
                else members.join(weights, "ern", "left"))
+    members = written_step(members, "vat-group-members")
     stats = group_statistics(members, reps)
     joined = members.join(stats.select("vat_group", "enterprises", "weight_sum", "rep_turnover"),
                           "vat_group")
@@ -176,7 +182,7 @@ def admin_measures(members: DataFrame, paye: DataFrame, vat: DataFrame,
     enterprises' VAT references already computed (``enterprise_vat_refs``).
     """
     founders = enterprise_founders(members)
-    paye_m = paye_measures(members, paye)
+    paye_m = written_step(paye_measures(members, paye), "paye-measures")
     refs = enterprise_vat_refs(members) if refs is None else refs
     reps = representative_turnover(refs, vat)
     weights = paye_m.select("ern", F.col("paye_empees").alias("weight"))

@@ -17,6 +17,7 @@ from regloom.config import (ADDRESS, DEFAULT_POSTCODE, ENTERPRISE_READ, LEGAL_UN
 from regloom.functions.ids import mint_id, mint_prn
 from regloom.functions.text import blank_to_null, key_ern, whole_number
 from regloom.operators.matching import working_proprietors
+from regloom.sources.tables import rows_without
 
 
 def _null():
@@ -164,7 +165,7 @@ def missing_reporting_units(enterprises: DataFrame, stored_rus: DataFrame,
     Its turnover is null, as enterprises carry no single turnover field;
     with ``inherit_turnover`` it takes the enterprise's ent_turnover instead.
     """
-    lacking = enterprises.join(stored_rus.select("ern").distinct(), "ern", "left_anti")
+    lacking = rows_without(enterprises, stored_rus, "ern")
     turnover = (F.col("ent_turnover") if inherit_turnover
                 else F.lit(None)).cast("bigint")
     return lacking.select(
@@ -181,7 +182,7 @@ def missing_reporting_units(enterprises: DataFrame, stored_rus: DataFrame,
 def missing_local_units(reporting_units: DataFrame, stored_lus: DataFrame,
                         period: str) -> DataFrame:
     """One new local unit per reporting unit with no stored local unit."""
-    lacking = reporting_units.join(stored_lus.select("rurn").distinct(), "rurn", "left_anti")
+    lacking = rows_without(reporting_units, stored_lus, "rurn")
     return lacking.select(
         mint_id("LOU", period, F.col("rurn")).alias("lurn"),
         _null().alias("luref"), "ern",

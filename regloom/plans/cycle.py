@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from regloom.config import (ENTERPRISE, LEGAL_UNIT, LOCAL_UNIT, MEASURES, PUBLISHED_TABLES,
                             REPORTING_UNIT)
-from regloom.functions.text import unit_key, whole_number
+from regloom.functions.text import key_ern, unit_key, whole_number
 from regloom.operators import edges as E
 from regloom.operators import integrity as Q
 from regloom.operators import links as L
 from regloom.operators import matching as M
 from regloom.plans.period import PeriodPlan
 from regloom.sources import snapshots as S
+from regloom.sources.tables import write_rows
 
 #: Published table -> stored input table of the next run.
 STORED_NAME = {
@@ -45,26 +46,24 @@ def _as_text(df: DataFrame, columns) -> list:
     return [F.col(c).cast("string").alias(c) for c in columns]
 
 
+#: Each unit table's typed rows in the register's stored text layout.
+_STORED_LAYOUT = {
+    "enterprise": lambda df: df.select(F.reverse("ern").alias("row_key"), *_as_text(df, ENTERPRISE)),
+    "legal_unit": lambda df: df.select(unit_key("ern", "ubrn").alias("row_key"),
+                                       *_as_text(df, [c for c in LEGAL_UNIT if c != "ern"])),
+    "reporting_unit": lambda df: df.select(unit_key("ern", "rurn").alias("row_key"),
+                                           *_as_text(df, REPORTING_UNIT)),
+    "local_unit": lambda df: df.select(unit_key("ern", "lurn").alias("row_key"), *_as_text(df, LOCAL_UNIT)),
+}
+
+
 def to_stored_layout(outputs: dict[str, DataFrame], written_at: _dt.datetime
                      ) -> dict[str, DataFrame]:
     """The period's typed outputs in the register's stored text layout."""
-    ents = outputs["enterprise"]
-    leus = outputs["legal_unit"]
-    rus = outputs["reporting_unit"]
-    lous = outputs["local_unit"]
-    return {
-        "enterprise_register": ents.select(F.reverse("ern").alias("row_key"),
-                                           *_as_text(ents, ENTERPRISE)),
-        "legal_unit_register": leus.select(
-            unit_key("ern", "ubrn").alias("row_key"),
-            *_as_text(leus, [c for c in LEGAL_UNIT if c != "ern"])),
-        "reporting_unit_register": rus.select(unit_key("ern", "rurn").alias("row_key"),
-                                              *_as_text(rus, REPORTING_UNIT)),
-        "local_unit_register": lous.select(unit_key("ern", "lurn").alias("row_key"),
-                                           *_as_text(lous, LOCAL_UNIT)),
-        "link_cells": outputs["links"].select(
-            "row_key", "qualifier", "value", F.lit(written_at).cast("timestamp").alias("ts")),
-    }
+    stored = {STORED_NAME[name]: layout(outputs[name]) for name, layout in _STORED_LAYOUT.items()}
+    stored["link_cells"] = outputs["links"].select(
+        "row_key", "qualifier", "value", F.lit(written_at).cast("timestamp").alias("ts"))
+    return stored
 
 
 def duplicate_ids(outputs: dict[str, DataFrame]) -> DataFrame:
@@ -72,17 +71,50 @@ def duplicate_ids(outputs: dict[str, DataFrame]) -> DataFrame:
     return Q.id_uniqueness_check({name: (outputs[name], col) for name, col in ID_COLUMN.items()})
 
 
-def publish_assembled(spark: SparkSession, root: str, plan: PeriodPlan) -> str:
+#: Unit tables that the assembly writes straight into a publish.
+STAGED_UNITS = ("legal_unit", "reporting_unit", "local_unit")
+
+
+def _stage_units(spark: SparkSession, root: str, plan: PeriodPlan, attempt: str) -> None:
+    """Let ``plan`` keep its unit tables in the attempt's folders, in the stored layout.
+
+    They are then written once, not as a step and again for the publish.
+    Enterprises stay a step, as later steps need more than is published.
+    """
+    def store(name: str):
+        def write_and_read(df: DataFrame) -> DataFrame:
+            S.write_table(root, name, plan.period, attempt, _STORED_LAYOUT[name](df))
+            rows = spark.read.parquet(S.table_path(root, name, plan.period, attempt))
+            if name == "legal_unit":
+                rows = rows.withColumn("ern", key_ern("row_key"))
+            return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
+        return write_and_read
+
+    plan.stores = {f"all_{name}s": store(name) for name in STAGED_UNITS}
+
+
+def assemble_and_publish(spark: SparkSession, root: str, plan: PeriodPlan, work_dir: str) -> str:
+    """Assemble the period, its steps written under ``work_dir``, and publish it under ``root``."""
+    attempt = S.begin_publish(spark, root, plan.period)
+    _stage_units(spark, root, plan, attempt)
+    plan.materialize(work_dir)
+    return publish_assembled(spark, root, plan, attempt, STAGED_UNITS)
+
+
+def publish_assembled(spark: SparkSession, root: str, plan: PeriodPlan, attempt: str | None = None,
+                      held: tuple[str, ...] = ()) -> str:
     """Stage the period's five tables in the stored layout, check their ids, then commit.
 
     The next period reads the publish as its stored register.
     The uniqueness check reads the staged files, so the assembly runs once;
     any duplicate id blocks the commit and the previous state stays visible.
+    ``attempt`` is one begun for this plan, and ``held`` the tables it holds already.
     """
-    attempt = S.begin_publish(spark, root, plan.period)
+    attempt = attempt or S.begin_publish(spark, root, plan.period)
     stored = to_stored_layout(plan.outputs(), _first_day(plan.period))
     for name in PUBLISHED_TABLES:
-        S.write_table(root, name, plan.period, attempt, stored[STORED_NAME[name]])
+        if name not in held:
+            S.write_table(root, name, plan.period, attempt, stored[STORED_NAME[name]])
     # link cells that two edges give different values are kept out of the
     # links table and written beside the attempt for inspection
     S.write_table(root, "link_collisions", plan.period, attempt, plan.link_cells[1])
@@ -127,8 +159,8 @@ def run_period(spark: SparkSession, root: str, period: str, delivered: dict[str,
     name.  Without an earlier publish this creates the first register.
     """
     stored = published_register(spark, root, S.last_period(spark, root, period))
-    plan = PeriodPlan({**stored, **delivered}, period).materialize(work_dir)
-    publish_assembled(spark, root, plan)
+    plan = PeriodPlan({**stored, **delivered}, period)
+    assemble_and_publish(spark, root, plan, work_dir)
     return plan
 
 
@@ -194,7 +226,7 @@ def write_stored(spark: SparkSession, folder: str, plan: PeriodPlan,
     out = {}
     for name, df in stored.items():
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        write_rows(df, path)
         out[name] = spark.read.parquet(path)
     return out
 
@@ -209,7 +241,7 @@ def rerun(spark: SparkSession, tables: dict[str, DataFrame], period: str, folder
     first = PeriodPlan(tables, period).materialize(f"{folder}/first-steps")
     again = dict(tables)
     again.update(write_stored(spark, f"{folder}/first", first, _first_day(period)))
-    return first, PeriodPlan(again, period, lookup=first.lookup)
+    return first, PeriodPlan(again, period, lookup=first.lookup).materialize(f"{folder}/second-steps")
 
 
 def rerun_counts(spark: SparkSession, tables: dict[str, DataFrame], period: str,
@@ -222,15 +254,14 @@ def rerun_counts(spark: SparkSession, tables: dict[str, DataFrame], period: str,
     first, second = rerun(spark, tables, period, folder)
     first_out = {name: spark.read.parquet(f"{folder}/first/{STORED_NAME[name]}")
                  for name in ID_COLUMN}
-    rows = []
+    rows, outputs = [], second.outputs()
     for name, col in ID_COLUMN.items():
-        new = (second.outputs()[name].select(col)
+        new = (outputs[name].select(col)
                .join(first_out[name].select(col), col, "left_anti"))
         rows.append(new.agg(F.count(F.lit(1)).alias("new_units"))
                     .select(F.lit(name).alias("table_name"), "new_units"))
-    new_edges = second.edges.distinct().join(
-        first.edges.distinct(), ["parent_type", "parent_id", "child_type", "child_id"],
-        "left_anti")
+    new_edges = second.edges.join(
+        first.edges, ["parent_type", "parent_id", "child_type", "child_id"], "left_anti").distinct()
     rows.append(new_edges.agg(F.count(F.lit(1)).alias("new_units"))
                 .select(F.lit("links").alias("table_name"), "new_units"))
     out = rows[0]

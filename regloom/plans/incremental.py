@@ -22,7 +22,7 @@ from regloom.operators import matching as M
 from regloom.operators import measures as Me
 from regloom.plans.period import PeriodPlan
 from regloom.session import run_dir
-from regloom.sources.tables import written_step
+from regloom.sources.tables import write_rows, written_step
 
 #: The period's tables, each with the key that a later version replaces.
 KEYS = {"members": "ubrn", "measures": "ern", "enterprise": "ern", "legal_unit": "ubrn",
@@ -77,9 +77,9 @@ class LivePeriod:
     def _add_version(self, rows: dict[str, DataFrame], replaced: dict[str, DataFrame], number: int) -> None:
         folder = run_dir(self.spark, f"version-{number}")
         for name, df in rows.items():
-            df.write.parquet(f"{folder}/{name}")
+            write_rows(df, f"{folder}/{name}")
         for name, df in replaced.items():
-            df.write.parquet(f"{folder}/{name}_replaced")
+            write_rows(df, f"{folder}/{name}_replaced")
         self.spark.createDataFrame([(number, folder)], "version int, folder string").coalesce(1).write.mode(
             "append").parquet(f"{self.root}/log")
 

@@ -20,6 +20,7 @@ partition give the same ids.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,7 @@ from regloom.operators import units as U
 from regloom.operators.geography import RegionLookup
 from regloom.session import run_dir
 from regloom.sources.extracts import read_paye, read_vat
+from regloom.sources.tables import broadcast_if_few, rows_without, write_rows
 
 
 class PeriodPlan:
@@ -56,6 +58,10 @@ class PeriodPlan:
         self.reuse = reuse
         self._work_dir = work_dir
         self.inherit_turnover = inherit_turnover
+        #: Steps that are kept elsewhere than in the work folder: each writes its
+        #: rows and reads them back.
+        self.stores: dict[str, Callable[[DataFrame], DataFrame]] = {}
+        self.materialized = False
 
     @property
     def work_dir(self) -> str:
@@ -77,8 +83,10 @@ class PeriodPlan:
         """
         if self.reuse != "tables":
             return df
+        if name in self.stores:
+            return self.stores[name](df)
         path = f"{self.work_dir.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        write_rows(df, path)
         return df.sparkSession.read.parquet(path)
 
     # -- inputs ----------------------------------------------------------------
@@ -176,13 +184,13 @@ class PeriodPlan:
     @cached_property
     def founders(self) -> DataFrame:
         """The founding feed unit of each new enterprise, with its feed columns."""
-        unmatched = self.births.where(F.col("reason") == "unmatched").select("ubrn")
-        missing = self.births.where(F.col("reason") == "parent_missing")
-        first_of_missing = (missing.join(self.units.select("ubrn", "id"), "ubrn")
-                            .groupBy("ern").agg(F.min("id").alias("_first"))
-                            .select(F.col("_first").cast("string").alias("ubrn")))
-        founding = unmatched.unionByName(first_of_missing)
-        return (self.members.join(founding, "ubrn", "left_semi")
+        # An unmatched unit founds its own enterprise, so its row stays where it is.
+        unmatched = self.members.where(F.col("new_ern"))
+        matched = self.members.where(~F.col("new_ern"))
+        first_of_missing = (matched.select("ern", "id").join(self.registered_erns, "ern", "left_anti")
+                            .groupBy("ern").agg(F.min("id").alias("id")).select("id"))
+        founding = matched.join(broadcast_if_few(first_of_missing, "founding-units"), "id", "left_semi")
+        return (unmatched.unionByName(founding)
                 .withColumnRenamed("ubrn", "founder_ubrn"))
 
     @cached_property
@@ -216,6 +224,16 @@ class PeriodPlan:
     def stored_legal_units(self) -> DataFrame:
         return U.existing_legal_units(self.t["legal_unit_register"])
 
+    @cached_property
+    def new_legal_unit_ids(self) -> DataFrame:
+        """(ubrn, ern) of this period's births without a stored row of the same ubrn and ern."""
+        registered = self.registered_erns
+        births = self.ids.where(F.col("new_ern")).unionByName(
+            self.ids.where(~F.col("new_ern")).join(registered, "ern", "left_anti").select(*self.ids.columns))
+        already = self.stored_legal_units.select("ubrn", "ern").distinct()
+        return self._shared("new_legal_unit_ids", births.select("ubrn", "ern").join(
+            already, ["ubrn", "ern"], "left_anti"))
+
     @cached_property
     def new_legal_units(self) -> DataFrame:
         """Legal-unit rows for this period's births.
@@ -226,22 +244,23 @@ class PeriodPlan:
         """
         kept = (self.t["legal_unit_register"].where(~is_blank("prn"))
                 .groupBy("ubrn").agg(F.min("prn").alias("stored_prn")))
-        already = self.stored_legal_units.select("ubrn", "ern").distinct()
-        births = (self.births.select("ubrn")
-                  .join(self.ids.select("ubrn", "ern"), "ubrn")
-                  .join(already, ["ubrn", "ern"], "left_anti"))
-        rows = (births.join(self.units.drop("id"), "ubrn")
+        # The units' wide rows come last: they are shuffled once, or not at all for few births.
+        born = (self.new_legal_unit_ids
                 .join(self.measures.select("ern", "paye_jobs"), "ern", "left")
                 .join(kept, "ubrn", "left"))
+        rows = self.members.drop("id", "ern", "new_ern").join(broadcast_if_few(born, "born-units"), "ubrn")
         return U.new_legal_units(rows, self.period).select(*LEGAL_UNIT)
 
     @cached_property
     def all_legal_units(self) -> DataFrame:
         """Stored legal units unchanged plus new ones; a new row replaces its ubrn."""
         new = self.new_legal_units
-        stored = U.one_per_key(self.stored_legal_units, "ubrn").select(*LEGAL_UNIT)
-        return (stored.join(new.select("ubrn"), "ubrn", "left_anti")
-                .unionByName(new))
+        stored_columns = self.stored_legal_units.columns
+        stored = rows_without(self.stored_legal_units, self.new_legal_unit_ids, "ubrn")
+        repeated = broadcast_if_few(stored.groupBy("ubrn").count().where("count > 1").select("ubrn"), "repeated-units")
+        once = stored.join(repeated, "ubrn", "left_anti")
+        first = U.one_per_key(stored.join(repeated, "ubrn", "left_semi").select(*stored_columns), "ubrn")
+        return once.select(*LEGAL_UNIT).unionByName(first.select(*LEGAL_UNIT)).unionByName(new)
 
     # -- reporting and local units --------------------------------------------
     @cached_property
@@ -282,15 +301,17 @@ class PeriodPlan:
     # -- links -----------------------------------------------------------------
     @cached_property
     def feed_edges(self) -> DataFrame:
-        return E.union_edges(E.legal_unit_edges(self.ids), E.company_edges(self.units),
-                             E.vat_edges(self.units), E.paye_edges(self.units))
+        return E.union_edges(E.legal_unit_edges(self.ids), E.reference_edges(self.units))
 
     @cached_property
     def edges(self) -> DataFrame:
-        """Every edge of the period; the link cells and their collisions both read it."""
-        return self._shared("edges", E.union_edges(
-            self.feed_edges, E.reporting_unit_edges(self.all_reporting_units),
-            E.local_unit_edges(self.all_local_units)))
+        """Every edge of the period; the link cells and their collisions both read it.
+
+        Once all unit tables are written, edges are cheap to read off them.
+        """
+        edges = E.union_edges(self.feed_edges, E.reporting_unit_edges(self.all_reporting_units),
+                              E.local_unit_edges(self.all_local_units))
+        return edges if self.materialized else self._shared("edges", edges)
 
     @cached_property
     def link_cells(self) -> tuple[DataFrame, DataFrame]:
@@ -316,6 +337,7 @@ class PeriodPlan:
             df = getattr(self, name)
             if name in ("all_legal_units", "all_local_units"):
                 self.__dict__[name] = self._shared(name, df)
+        self.materialized = True
         # The units are in the written table of members, so the feed isn't grouped again.
         self.__dict__["units"] = self.members.drop("ern", "new_ern")
         return self

@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regloom.config import PUBLISHED_TABLES
+from regloom.sources.tables import write_rows
 
 LOG_SCHEMA = T.StructType([
     T.StructField("period", T.StringType()),
@@ -114,7 +115,7 @@ def begin_publish(spark: SparkSession, root: str, period: str) -> str:
 
 def write_table(root: str, table: str, period: str, attempt: str, df: DataFrame) -> None:
     """Write one table of an attempt into its own new folder."""
-    df.write.mode("errorifexists").parquet(table_path(root, table, period, attempt))
+    write_rows(df, table_path(root, table, period, attempt))
 
 
 def commit_publish(spark: SparkSession, root: str, period: str, attempt: str,
