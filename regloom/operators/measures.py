@@ -181,16 +181,24 @@ def admin_measures(members: DataFrame, paye: DataFrame, vat: DataFrame,
     nulls.  ``paye`` and ``vat`` are the typed extracts; ``refs`` may give the
     enterprises' VAT references already computed (``enterprise_vat_refs``).
     """
-    founders = enterprise_founders(members)
-    paye_m = written_step(paye_measures(members, paye), "paye-measures")
-    refs = enterprise_vat_refs(members) if refs is None else refs
+    staff = written_step(staff_measures(members, paye), "staff-measures")
+    return with_turnover(staff, enterprise_vat_refs(members) if refs is None else refs, vat)
+
+
+def staff_measures(members: DataFrame, paye: DataFrame) -> DataFrame:
+    """Each enterprise of the members with its founder and PAYE measures (null without data)."""
+    return enterprise_founders(members).join(paye_measures(members, paye), "ern", "left")
+
+
+def with_turnover(staff: DataFrame, refs: DataFrame, vat: DataFrame) -> DataFrame:
+    """The enterprises of ``staff`` (``staff_measures``) with all seven measures.
+
+    ``refs`` are their VAT references. ``staff`` is read twice, so pass a written table.
+    """
     reps = representative_turnover(refs, vat)
-    weights = paye_m.select("ern", F.col("paye_empees").alias("weight"))
-    std = standard_turnover(refs, vat)
-    groups = group_turnover(refs, reps, weights)
-    out = (founders.join(paye_m, "ern", "left")
-           .join(std, "ern", "left")
-           .join(groups, "ern", "left"))
+    weights = staff.select("ern", F.col("paye_empees").alias("weight"))
+    out = (staff.join(standard_turnover(refs, vat), "ern", "left")
+           .join(group_turnover(refs, reps, weights), "ern", "left"))
     return out.select(
         "founder_ubrn", "ern", "paye_empees", "paye_jobs", "std_turnover", "cntd_turnover",
         "grp_turnover", "app_turnover",

@@ -2,10 +2,17 @@
 
 The period is kept as versions. The first holds all rows; each delivery adds a
 version with the rows it changed and the keys they replace, and readers take
-each key's latest version. A delivery reaches the enterprises of its units,
-before and after, and all that share a VAT group with those, because shares of
-a group's turnover depend on all its enterprises. The period plan then runs
-over these alone.
+each key's latest version. What a delivery can change decides what it writes:
+
+* the figures of its units' enterprises, before and after, and of all that
+  share a VAT group with those, because shares of a group's turnover depend on
+  all its enterprises;
+* the rows of units that the period creates for those enterprises, as stored
+  units stay as they are;
+* the link cells that are gained or lost, as counts that readers add up.
+
+The feed's wide rows stay where they are: a delivery works on a narrow table of
+each unit's enterprise and references.
 """
 
 from __future__ import annotations
@@ -15,18 +22,31 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regloom.functions.text import key_ern
+from regloom.config import ENTERPRISE, MEASURES
 from regloom.operators import edges as E
 from regloom.operators import links as L
 from regloom.operators import matching as M
 from regloom.operators import measures as Me
+from regloom.operators import units as U
 from regloom.plans.period import PeriodPlan
 from regloom.session import run_dir
-from regloom.sources.tables import write_rows, written_step
+from regloom.sources.extracts import read_paye, read_vat
+from regloom.sources.tables import broadcast_if_few, write_rows, written_step
 
 #: The period's tables, each with the key that a later version replaces.
-KEYS = {"members": "ubrn", "measures": "ern", "enterprise": "ern", "legal_unit": "ubrn",
-        "reporting_unit": "ern", "local_unit": "ern", "links": "row_key"}
+#: ``enterprise`` holds the figures that deliveries change, ``details`` the rest.
+KEYS = {"members": "ubrn", "enterprise": "ern", "details": "ern", "legal_unit": "ubrn",
+        "reporting_unit": "ern", "local_unit": "ern"}
+
+#: The steps of a full assembly that are tables of the first version.
+FIRST_VERSION = {"members": "members", "measures": "enterprise", "all_enterprises": "details",
+                 "all_legal_units": "legal_unit", "all_reporting_units": "reporting_unit",
+                 "all_local_units": "local_unit"}
+
+#: What measures and links need of a feed unit.
+UNIT = ("ubrn", "id", "ern", "company_no", "paye_refs", "vat_refs")
+#: An enterprise's figures that come from its own units alone.
+STAFF = ("ern", "founder_ubrn", "paye_jobs", "paye_empees", "paye_empees_per_reference")
 
 
 def _keys(column: str, *frames: DataFrame) -> DataFrame:
@@ -37,9 +57,17 @@ def _only(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame
     return rows.join(keys, keys.columns, how)
 
 
-def _edges(units: DataFrame, reporting_units: DataFrame, local_units: DataFrame) -> DataFrame:
-    return E.union_edges(E.legal_unit_edges(units), E.company_edges(units), E.vat_edges(units), E.paye_edges(units),
-                         E.reporting_unit_edges(reporting_units), E.local_unit_edges(local_units))
+def _cells(units: DataFrame, reporting_units: DataFrame, local_units: DataFrame, n: int) -> DataFrame:
+    """The link cells of some units, each counted ``n`` times."""
+    return E.edge_cells(E.union_edges(
+        E.legal_unit_edges(units), E.reference_edges(units), E.reporting_unit_edges(reporting_units),
+        E.local_unit_edges(local_units))).withColumn("n", F.lit(n))
+
+
+def _counted(cells: DataFrame) -> DataFrame:
+    """(row_key, qualifier, value, n): how often each cell is given, without those that cancel out."""
+    return (cells.repartition("row_key", "qualifier").groupBy("row_key", "qualifier", "value")
+            .agg(F.sum("n").alias("n")).where("n != 0"))
 
 
 class LivePeriod:
@@ -61,99 +89,135 @@ class LivePeriod:
 
     def read(self, name: str) -> DataFrame:
         """A table of the period as the last delivery left it."""
+        if name == "links":
+            cells = reduce(DataFrame.union, [self.spark.read.parquet(f"{f}/links") for f in self._versions()])
+            return E.fold_cells(_counted(cells)).where(~F.col("clashes")).drop("clashes")
+        if name == "enterprise":
+            details = self._latest("details").drop(*MEASURES, "employment")
+            return (details.join(self._latest("enterprise").select("ern", *MEASURES), "ern", "left")
+                    .withColumn("employment", U.employment()).select(*ENTERPRISE))
+        return self._latest(name)
+
+    def _latest(self, name: str, erns: DataFrame | None = None) -> DataFrame:
+        """The latest rows of a table, of all enterprises or of ``erns`` alone."""
         folders, key = self._versions(), KEYS[name]
-        if len(folders) == 1:
-            return self.spark.read.parquet(f"{folders[0]}/{name}")
 
-        def versions(table: str, first: int) -> DataFrame:
-            return reduce(DataFrame.unionByName, [
-                self.spark.read.parquet(f"{folder}/{table}").withColumn("_version", F.lit(i))
-                for i, folder in enumerate(folders) if i >= first])
+        def version(i: int, table: str) -> DataFrame:
+            return self.spark.read.parquet(f"{folders[i]}/{table}").withColumn("_version", F.lit(i))
 
-        last = versions(f"{name}_replaced", 1).groupBy(key).agg(F.max("_version").alias("_last"))
-        return (versions(name, 0).join(last, key, "left")
+        rows = reduce(DataFrame.unionByName, [
+            version(i, name) if erns is None else _only(version(i, name), erns) for i in range(len(folders))])
+        if len(folders) == 1:
+            return rows.drop("_version")
+        last = reduce(DataFrame.unionByName, [version(i, f"{name}_replaced") for i in range(1, len(folders))]).groupBy(
+            key).agg(F.max("_version").alias("_last"))
+        return (rows.join(last, key, "left")
                 .where(F.col("_version") >= F.coalesce("_last", F.lit(0))).drop("_version", "_last"))
 
-    def _add_version(self, rows: dict[str, DataFrame], replaced: dict[str, DataFrame], number: int) -> None:
-        folder = run_dir(self.spark, f"version-{number}")
-        for name, df in rows.items():
-            write_rows(df, f"{folder}/{name}")
-        for name, df in replaced.items():
-            write_rows(df, f"{folder}/{name}_replaced")
+    def _write(self, folder: str, name: str, rows: DataFrame, replaced: DataFrame | None = None) -> DataFrame:
+        """Write a table of a version, with the keys its rows replace, and read it back."""
+        write_rows(rows, f"{folder}/{name}")
+        if replaced is not None:
+            write_rows(replaced, f"{folder}/{name}_replaced")
+        return self.spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
+    def _log(self, number: int, folder: str) -> None:
         self.spark.createDataFrame([(number, folder)], "version int, folder string").coalesce(1).write.mode(
             "append").parquet(f"{self.root}/log")
 
     def assemble(self, unit_feed: DataFrame) -> None:
         """Assemble the whole period from a full feed, as the first version."""
-        plan = PeriodPlan({**self.tables, "unit_feed": unit_feed}, self.period).materialize()
+        folder = run_dir(self.spark, "version-0")
+        plan = PeriodPlan({**self.tables, "unit_feed": unit_feed}, self.period)
+        plan.stores = {step: lambda df, name=name: self._write(folder, name, df) for step, name in FIRST_VERSION.items()}
+        plan.materialize()
         self.lookup = plan.lookup
-        self._add_version({"members": plan.members, "measures": plan.measures, **plan.outputs(),
-                           "enterprise": plan.all_enterprises}, {}, 0)
+        self._write(folder, "links", _counted(_cells(plan.members, plan.all_reporting_units, plan.all_local_units, 1)))
+        self._log(0, folder)
+
+    def _units(self) -> DataFrame:
+        """The narrow rows of the current feed units."""
+        folder = self._versions()[-1]
+        arrived = self.spark.read.parquet(f"{folder}/members").select(*UNIT)
+        if len(self._versions()) == 1:
+            return arrived
+        return self.spark.read.parquet(f"{folder}/units").where("not gone").select(*UNIT).union(arrived)
+
+    def _arrived(self, changed: DataFrame) -> DataFrame:
+        """Changed feed units with the enterprises that the stored links give them."""
+        units = written_step(M.feed_units(changed), "changed-units")
+        rows = broadcast_if_few(units.select(F.concat(F.lit("LEU~"), "ubrn").alias("row_key")), "changed-link-rows")
+        parents = L.legal_unit_parents(L.current_cells(
+            _only(self.tables["link_cells"].where(F.col("qualifier") == "p_ENT"), rows)))
+        return M.assign_ids(M.match_legal_units(units, parents).drop("matched"), self.period)
 
     def apply(self, changed: DataFrame | None = None, withdrawn: DataFrame | None = None) -> None:
         """Bring the period up to date with ``changed`` feed units, new ones
         included, and ``withdrawn`` ones (id). Applying them again changes nothing."""
-        before = self.read("members")
-        if changed is None:
-            arrived = before.limit(0)
-        else:
-            units = M.feed_units(changed)
-            rows = units.select(F.concat(F.lit("LEU~"), "ubrn").alias("row_key"))
-            parents = L.legal_unit_parents(L.current_cells(_only(self.tables["link_cells"], rows)))
-            arrived = M.assign_ids(M.match_legal_units(units, parents).drop("matched"), self.period)
-        arrived = written_step(arrived, "arrived-units")
+        number = len(self._versions())
+        folder = run_dir(self.spark, f"version-{number}")
+        arrived = self._latest("members").limit(0) if changed is None else self._arrived(changed)
+        arrived = self._write(folder, "members", arrived)
         gone = arrived.select("ubrn") if withdrawn is None else arrived.select("ubrn").union(
             withdrawn.select(F.col("id").cast("string")))
-        gone = written_step(gone.distinct(), "replaced-units")
-        after = written_step(_only(before, gone, "left_anti").unionByName(arrived), "current-units")
-
-        # Enterprises of the units, all that share VAT groups with them, and the
-        # further holders of those VAT groups, whose figures only weigh in.
-        own = written_step(_keys("ern", _only(before, gone), arrived), "own-enterprises")
-        held = written_step(Me.enterprise_vat_refs(after).select("ern", "vat_group").distinct(), "current-vat-groups")
-        groups = _keys("vat_group", _only(held, own), Me.enterprise_vat_refs(_only(before, own)))
-        affected = written_step(_keys("ern", own, _only(held, groups)), "affected-enterprises")
-        weighing = _keys("ern", affected, _only(held, _keys("vat_group", _only(held, affected))))
-
-        members = written_step(_only(after, weighing), "weighing-units")
-        plan = PeriodPlan(self._slice(affected, _keys("ubrn", gone, _only(members, affected))), self.period, lookup=self.lookup)
-        plan.__dict__["measures"] = written_step(
-            _only(Me.admin_measures(members, plan.paye, plan.vat), affected), "affected-measures")
-        plan.__dict__["members"] = members = written_step(_only(members, affected), "affected-units")
-        plan.__dict__["units"] = members.drop("ern", "new_ern")
-        units = written_step(_keys("ubrn", gone, members), "affected-legal-units")
-
-        old = {name: _only(self.read(name), affected) for name in ("reporting_unit", "local_unit")}
-        new = {"members": arrived, "measures": plan.measures,
-               "enterprise": _only(plan.all_enterprises, affected), "legal_unit": _only(plan.all_legal_units, units),
-               "reporting_unit": written_step(_only(plan.all_reporting_units, affected), "affected-reporting-units"),
-               "local_unit": written_step(_only(plan.all_local_units, affected), "affected-local-units")}
-        edges = _edges(_only(before, affected), old["reporting_unit"], old["local_unit"]).union(
-            _edges(members, new["reporting_unit"], new["local_unit"]))
-        rows = written_step(E.edge_cells(edges).select("row_key").distinct(), "affected-link-rows")
-        # Other enterprises can have cells in the same rows.
-        current = {name: _only(self.read(name), affected, "left_anti").unionByName(new[name]) for name in old}
-        cells = E.fold_cells(_only(E.edge_cells(_edges(after, current["reporting_unit"], current["local_unit"])), rows))
-        new["links"] = cells.where(~F.col("clashes")).drop("clashes")
-        self._add_version(new, {"members": gone, "legal_unit": units, "links": rows,
-                                **{name: affected for name, key in KEYS.items() if key == "ern"}}, len(self._versions()))
-
-    def _slice(self, erns: DataFrame, ubrns: DataFrame) -> dict[str, DataFrame]:
-        """The input tables with the stored units of some enterprises and legal units alone."""
+        gone = broadcast_if_few(gone.where("ubrn is not null").distinct(), "replaced-units")
+        write_rows(gone, f"{folder}/members_replaced")
+        units = self._write(folder, "units", self._units().join(gone.withColumn("_gone", F.lit(True)), "ubrn", "left")
+                            .select(*UNIT, F.coalesce("_gone", F.lit(False)).alias("gone")))
+        before = units.where("gone").select(*UNIT)
+        after = units.where("not gone").select(*UNIT).union(arrived.select(*UNIT))
+
+        own = broadcast_if_few(_keys("ern", before, arrived), "own-enterprises")
+        figures = self._figures(folder, own, before, after)
+        self._create_units(folder, own, figures, before, after, arrived)
+        self._log(number, folder)
+
+    def _figures(self, folder: str, own: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+        """Write the new figures of the enterprises ``own`` and of all that share VAT groups with them."""
+        held = written_step(Me.enterprise_vat_refs(after), "current-vat-refs")
+        groups = broadcast_if_few(_keys("vat_group", _only(held, own), Me.enterprise_vat_refs(before)), "changed-vat-groups")
+        affected = broadcast_if_few(_keys("ern", own, _only(held, groups)), "affected-enterprises")
+        # Further holders of the affected enterprises' groups only weigh in.
+        weighing = broadcast_if_few(_keys("vat_group", _only(held, affected)), "weighing-vat-groups")
+        refs = written_step(_only(held, weighing), "weighing-vat-refs")
+        others = broadcast_if_few(_only(_keys("ern", refs), own, "left_anti"), "weighing-enterprises")
+        staff = Me.staff_measures(_only(after, own), read_paye(self.tables["paye_extract"])).select(*STAFF).unionByName(
+            self._latest("enterprise", others).select(*STAFF))
+        figures = Me.with_turnover(written_step(staff, "staff-measures"), refs, read_vat(self.tables["vat_extract"]))
+        return self._write(folder, "enterprise", _only(figures, affected), affected)
+
+    def _create_units(self, folder: str, own: DataFrame, figures: DataFrame, before: DataFrame, after: DataFrame,
+                      arrived: DataFrame) -> None:
+        """Write the rows of units created for the enterprises ``own``, and the changed link cells.
+
+        Only an enterprise that is not stored, or has no stored reporting unit, has such units.
+        """
         t = dict(self.tables)
-        reporting = _only(t["reporting_unit_register"], erns)
-        local = t["local_unit_register"]
+        lacking = [_only(own, _only(t[name].select("ern"), own), "left_anti")
+                   for name in ("enterprise_register", "reporting_unit_register")]
+        erns = broadcast_if_few(_keys("ern", *lacking), "creating-enterprises")
+        ubrns = broadcast_if_few(_keys("ubrn", _only(before, erns), _only(after, erns)), "creating-units")
+        old = {name: self._latest(name, erns) for name in ("reporting_unit", "local_unit")}
+
+        reporting, local = _only(t["reporting_unit_register"], erns), t["local_unit_register"]
         # A local unit can name a reporting unit of another enterprise.
-        named = _keys("lurn", _only(local, erns), _only(local, reporting.select("rurn").distinct()))
-        legal = t["legal_unit_register"]
-        same = _keys("ubrn", ubrns, legal.withColumn("ern", key_ern("row_key")).join(erns, "ern", "left_semi"))
+        rurns = broadcast_if_few(_keys("rurn", reporting), "creating-reporting-units")
+        named = broadcast_if_few(_keys("lurn", _only(local, erns), _only(local, rurns)), "creating-local-units")
         t.update({"enterprise_register": _only(t["enterprise_register"], erns), "reporting_unit_register": reporting,
-                  "local_unit_register": _only(local, named), "legal_unit_register": _only(legal, same)})
-        return t
+                  "local_unit_register": _only(local, named), "legal_unit_register": _only(t["legal_unit_register"], ubrns)})
+        plan = PeriodPlan(t, self.period, lookup=self.lookup)
+        kept = _only(self._latest("members", erns), self.spark.read.parquet(f"{folder}/members_replaced"), "left_anti")
+        plan.__dict__["members"] = written_step(kept.unionByName(_only(arrived, erns)), "creating-members")
+        plan.__dict__["measures"] = written_step(_only(figures, erns), "creating-measures")
+        self._write(folder, "details", plan.all_enterprises, erns)
+        self._write(folder, "legal_unit", plan.all_legal_units, ubrns)
+        new = [self._write(folder, "reporting_unit", plan.all_reporting_units, erns),
+               self._write(folder, "local_unit", _only(plan.all_local_units, erns), erns)]
+        self._write(folder, "links", _counted(_cells(before, *old.values(), -1).union(_cells(arrived, *new, 1))))
 
     def enterprise_measures(self) -> DataFrame:
         """Measures, employment and region of every enterprise of the period."""
-        founders = self.read("measures").select("ern", F.col("founder_ubrn").alias("_founder"))
-        return self.read("enterprise").join(founders, "ern", "left").select(
-            "ern", F.col("_founder").alias("founder_ubrn"), "paye_empees", "paye_jobs", "std_turnover", "cntd_turnover",
-            "app_turnover", "grp_turnover", "ent_turnover", "working_props", "employment", "region")
+        figures = self._latest("enterprise").select("ern", "founder_ubrn", *MEASURES)
+        return self._latest("details").select("ern", "working_props", "region").join(figures, "ern", "left").select(
+            "ern", "founder_ubrn", "paye_empees", "paye_jobs", "std_turnover", "cntd_turnover",
+            "app_turnover", "grp_turnover", "ent_turnover", "working_props", U.employment().alias("employment"), "region")

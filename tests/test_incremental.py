@@ -61,6 +61,17 @@ def test_a_small_delivery_writes_and_changes_little(spark, live):
     assert 0 < written < sum(before["enterprise"].values()) / 2
 
 
+def test_a_unit_of_the_largest_enterprise_leaves_its_other_units(spark, live):
+    period, units = live
+    members = period.read("members")
+    ern, size = members.groupBy("ern").count().orderBy(F.desc("count")).first()
+    one = members.where(F.col("ern") == ern).select("id").limit(1)
+    period.apply(changed=units.join(one, "id", "left_semi"))
+    assert size > 10
+    assert spark.read.parquet(f"{period._versions()[-1]}/enterprise").where(F.col("ern") == ern).count() == 1
+    assert spark.read.parquet(f"{period._versions()[-1]}/legal_unit").count() <= 1
+
+
 def test_returning_units_keep_an_unusual_random_number(spark, tables):
     """The number is made up; units without a link come back to new enterprises."""
     odd = tables["legal_unit_register"].withColumn("prn", F.when(F.col("ubrn") % 2 == 0, "7/x ").otherwise(" "))
