@@ -10,6 +10,7 @@ cuts the lineage between runs.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,20 +72,20 @@ def duplicate_ids(outputs: dict[str, DataFrame]) -> DataFrame:
     return Q.id_uniqueness_check({name: (outputs[name], col) for name, col in ID_COLUMN.items()})
 
 
-#: Unit tables that the assembly writes straight into a publish.
+#: Unit tables that the assembly can write straight in the stored layout.
 STAGED_UNITS = ("legal_unit", "reporting_unit", "local_unit")
 
 
-def _stage_units(spark: SparkSession, root: str, plan: PeriodPlan, attempt: str) -> None:
-    """Let ``plan`` keep its unit tables in the attempt's folders, in the stored layout.
+def _store_units(spark: SparkSession, plan: PeriodPlan, path: Callable[[str], str]) -> None:
+    """Let ``plan`` keep each unit table in the folder ``path(name)``, in the stored layout.
 
-    They are then written once, not as a step and again for the publish.
-    Enterprises stay a step, as later steps need more than is published.
+    They are then written once, not as a step and again for the next run.
+    Enterprises stay a step, as later steps need more than is stored.
     """
     def store(name: str):
         def write_and_read(df: DataFrame) -> DataFrame:
-            S.write_table(root, name, plan.period, attempt, _STORED_LAYOUT[name](df))
-            rows = spark.read.parquet(S.table_path(root, name, plan.period, attempt))
+            write_rows(_STORED_LAYOUT[name](df), path(name))
+            rows = spark.read.parquet(path(name))
             if name == "legal_unit":
                 rows = rows.withColumn("ern", key_ern("row_key"))
             return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
@@ -96,7 +97,7 @@ def _stage_units(spark: SparkSession, root: str, plan: PeriodPlan, attempt: str)
 def assemble_and_publish(spark: SparkSession, root: str, plan: PeriodPlan, work_dir: str) -> str:
     """Assemble the period, its steps written under ``work_dir``, and publish it under ``root``."""
     attempt = S.begin_publish(spark, root, plan.period)
-    _stage_units(spark, root, plan, attempt)
+    _store_units(spark, plan, lambda name: S.table_path(root, name, plan.period, attempt))
     plan.materialize(work_dir)
     return publish_assembled(spark, root, plan, attempt, STAGED_UNITS)
 
@@ -220,13 +221,18 @@ def refresh_measures(spark: SparkSession, root: str, period: str,
 
 
 def write_stored(spark: SparkSession, folder: str, plan: PeriodPlan,
-                 written_at: _dt.datetime) -> dict[str, DataFrame]:
-    """Write a period's outputs as stored register tables and read them back."""
+                 written_at: _dt.datetime, held: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """Write a period's outputs as stored register tables and read them back.
+
+    ``held`` names the tables that ``folder`` holds already.
+    """
     stored = to_stored_layout(plan.outputs(), written_at)
+    present = {STORED_NAME[name] for name in held}
     out = {}
     for name, df in stored.items():
         path = f"{folder.rstrip('/')}/{name}"
-        write_rows(df, path)
+        if name not in present:
+            write_rows(df, path)
         out[name] = spark.read.parquet(path)
     return out
 
@@ -238,9 +244,11 @@ def rerun(spark: SparkSession, tables: dict[str, DataFrame], period: str, folder
     The first run's outputs are written in the stored layout under
     ``folder`` and stand in for the register of the second run.
     """
-    first = PeriodPlan(tables, period).materialize(f"{folder}/first-steps")
+    first = PeriodPlan(tables, period)
+    _store_units(spark, first, lambda name: f"{folder}/first/{STORED_NAME[name]}")
+    first.materialize(f"{folder}/first-steps")
     again = dict(tables)
-    again.update(write_stored(spark, f"{folder}/first", first, _first_day(period)))
+    again.update(write_stored(spark, f"{folder}/first", first, _first_day(period), STAGED_UNITS))
     return first, PeriodPlan(again, period, lookup=first.lookup).materialize(f"{folder}/second-steps")
 
 

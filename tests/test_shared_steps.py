@@ -23,8 +23,10 @@ def test_a_publish_writes_each_unit_table_once(spark):
 
 def test_a_rerun_reads_its_units_from_written_tables(spark):
     tables = T.InputTables(spark, sample_dir("sf0.001")).as_dict()
-    _, second = CY.rerun(spark, tables, "202406", run_dir(spark, "test-rerun"))
+    first, second = CY.rerun(spark, tables, "202406", run_dir(spark, "test-rerun"))
     assert all("/second-steps/" in f for f in second.all_local_units.inputFiles())
+    for name in ("legal_unit", "reporting_unit", "local_unit"):  # written once, as the second run reads them
+        assert all(f"/first/{name}_register/" in f for f in getattr(first, f"all_{name}s").inputFiles()), name
 
 
 @pytest.mark.parametrize("most", [0, 2, 100])
