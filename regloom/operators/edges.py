@@ -104,15 +104,20 @@ def link_cells(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Identical cells collapse to one.  A (row_key, qualifier) given different
     values is a collision: none of its cells is written, and the collisions
-    hold one row for each of its values, however many there are.  The cells are
-    grouped once, into a written table; only the clashing keys are joined back
-    to ``edges``, so these should come from written tables.  Clashes are rare:
-    while their keys are few these are broadcast, and the cells stay in place.
+    hold one row for each of its values, however many there are.
+
+    Two edges can only share a (row_key, qualifier) if they share the parent's
+    type and the child's id.  Hashes of these two find the few edges that might;
+    only their cells are grouped, and all others stay in place.  ``edges`` is read
+    several times, so it should come from written tables.
     """
-    cells = edge_cells(edges)
-    folded = written_step(fold_cells(cells), "link-cells")
-    clashing = broadcast_if_few(folded.where("clashes").select("row_key", "qualifier"), "clashing-keys")
-    return (folded.where(~F.col("clashes")).drop("clashes"),
+    keyed = edges.withColumn("_child", F.xxhash64("parent_type", "child_id"))
+    repeated = broadcast_if_few(keyed.groupBy("_child").count().where("count > 1").select("_child"), "repeated-children")
+    once = edge_cells(keyed.join(repeated, "_child", "left_anti"))
+    cells = written_step(edge_cells(keyed.join(repeated, "_child", "left_semi")), "repeated-cells")
+    folded = written_step(fold_cells(cells), "folded-cells")
+    clashing = folded.where("clashes").select("row_key", "qualifier")
+    return (once.unionByName(folded.where(~F.col("clashes")).drop("clashes")),
             cells.join(clashing, ["row_key", "qualifier"], "left_semi").distinct())
 
 

@@ -66,6 +66,18 @@ def legal_unit_parents(cells: DataFrame) -> DataFrame:
     return parent_pointers(cells, "LEU", "ENT", "ubrn", "ern")
 
 
+def current_legal_unit_parents(link_cells: DataFrame) -> DataFrame:
+    """``legal_unit_parents`` of the current cells, read straight from all cells.
+
+    The versions of a pointer are grouped by ubrn, so a join on it needs no
+    further shuffle of them.
+    """
+    versions = parent_pointers(link_cells.select("row_key", "qualifier", F.struct("ts", "value").alias("value")),
+                               "LEU", "ENT", "ubrn", "cell")
+    return (versions.groupBy("ubrn").agg(F.max("cell").alias("_cur"))
+            .select("ubrn", F.col("_cur.value").alias("ern")).where(F.col("ern") != ""))
+
+
 def legal_unit_links(cells: DataFrame) -> DataFrame:
     """One row per legal-unit link row: ubrn, ern, crn and sorted references.
 

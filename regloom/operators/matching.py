@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from regloom.functions.ids import mint_id, mint_prn
 from regloom.functions.text import col
+from regloom.sources.tables import broadcast_if_few
+
+#: What links and measures need of a feed unit.
+REFERENCES = ("company_no", "paye_refs", "vat_refs")
 
 
 def feed_units(unit_feed: DataFrame) -> DataFrame:
@@ -24,6 +28,16 @@ def feed_units(unit_feed: DataFrame) -> DataFrame:
             .select("ubrn", "_u.*"))
 
 
+def unit_references(unit_feed: DataFrame) -> DataFrame:
+    """(ubrn, id and the references) of ``feed_units``; only rows of repeated ids are moved for it."""
+    rows = unit_feed.where(F.col("id").isNotNull())
+    repeated = broadcast_if_few(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    once = rows.join(repeated, "id", "left_anti").withColumn("ubrn", F.col("id").cast("string"))
+    columns = ("ubrn", "id", *REFERENCES)
+    return once.select(*columns).unionByName(
+        feed_units(rows.join(repeated, "id", "left_semi").select(*unit_feed.columns)).select(*columns))
+
+
 def match_legal_units(units: DataFrame, parents: DataFrame) -> DataFrame:
     """Each unit with the enterprise its legal-unit link row points to, or null.
 

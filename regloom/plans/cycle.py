@@ -73,14 +73,14 @@ def duplicate_ids(outputs: dict[str, DataFrame]) -> DataFrame:
 
 
 #: Unit tables that the assembly can write straight in the stored layout.
-STAGED_UNITS = ("legal_unit", "reporting_unit", "local_unit")
+STAGED_UNITS = ("enterprise", "legal_unit", "reporting_unit", "local_unit")
 
 
 def _store_units(spark: SparkSession, plan: PeriodPlan, path: Callable[[str], str]) -> None:
     """Let ``plan`` keep each unit table in the folder ``path(name)``, in the stored layout.
 
     They are then written once, not as a step and again for the next run.
-    Enterprises stay a step, as later steps need more than is stored.
+    Columns that aren't stored, as an enterprise's founder, are absent then.
     """
     def store(name: str):
         def write_and_read(df: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def _store_units(spark: SparkSession, plan: PeriodPlan, path: Callable[[str], st
             rows = spark.read.parquet(path(name))
             if name == "legal_unit":
                 rows = rows.withColumn("ern", key_ern("row_key"))
-            return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema])
+            return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in df.schema if f.name in rows.columns])
         return write_and_read
 
     plan.stores = {f"all_{name}s": store(name) for name in STAGED_UNITS}

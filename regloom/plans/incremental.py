@@ -39,7 +39,7 @@ KEYS = {"members": "ubrn", "enterprise": "ern", "details": "ern", "legal_unit":
         "reporting_unit": "ern", "local_unit": "ern"}
 
 #: The steps of a full assembly that are tables of the first version.
-FIRST_VERSION = {"members": "members", "measures": "enterprise", "all_enterprises": "details",
+FIRST_VERSION = {"measures": "enterprise", "all_enterprises": "details",
                  "all_legal_units": "legal_unit", "all_reporting_units": "reporting_unit",
                  "all_local_units": "local_unit"}
 
@@ -130,6 +130,8 @@ class LivePeriod:
         folder = run_dir(self.spark, "version-0")
         plan = PeriodPlan({**self.tables, "unit_feed": unit_feed}, self.period)
         plan.stores = {step: lambda df, name=name: self._write(folder, name, df) for step, name in FIRST_VERSION.items()}
+        # Later deliveries need a unit's whole row.
+        plan.__dict__["members"] = self._write(folder, "members", plan.with_enterprises(plan.units))
         plan.materialize()
         self.lookup = plan.lookup
         self._write(folder, "links", _counted(_cells(plan.members, plan.all_reporting_units, plan.all_local_units, 1)))
@@ -205,9 +207,11 @@ class LivePeriod:
         named = broadcast_if_few(_keys("lurn", _only(local, erns), _only(local, rurns)), "creating-local-units")
         t.update({"enterprise_register": _only(t["enterprise_register"], erns), "reporting_unit_register": reporting,
                   "local_unit_register": _only(local, named), "legal_unit_register": _only(t["legal_unit_register"], ubrns)})
-        plan = PeriodPlan(t, self.period, lookup=self.lookup)
         kept = _only(self._latest("members", erns), self.spark.read.parquet(f"{folder}/members_replaced"), "left_anti")
-        plan.__dict__["members"] = written_step(kept.unionByName(_only(arrived, erns)), "creating-members")
+        members = written_step(kept.unionByName(_only(arrived, erns)), "creating-members")
+        t["unit_feed"] = members.drop("ubrn", "ern", "new_ern")
+        plan = PeriodPlan(t, self.period, lookup=self.lookup)
+        plan.__dict__["members"] = members
         plan.__dict__["measures"] = written_step(_only(figures, erns), "creating-measures")
         self._write(folder, "details", plan.all_enterprises, erns)
         self._write(folder, "legal_unit", plan.all_legal_units, ubrns)

@@ -112,13 +112,21 @@ class PeriodPlan:
     def members(self) -> DataFrame:
         """One row per feed id with its enterprise.
 
-        Columns: ubrn, id, the feed's columns, ern (matched or minted) and
-        new_ern.  Repeated ids collapse to one unit; the ern comes from the
-        current p_ENT cell of the unit's legal-unit link row.
+        Columns: ubrn, id, the unit's references, ern (matched or minted) and
+        new_ern.  Names and addresses stay in the feed (``unit_rows``), as only
+        new units need them.
         """
-        units = M.feed_units(self.t["unit_feed"])
-        matched = M.match_legal_units(units, L.legal_unit_parents(self.cells))
-        return self._shared("members", M.assign_ids(matched.drop("matched"), self.period))
+        return self._shared("members", self.with_enterprises(M.unit_references(self.t["unit_feed"])))
+
+    def with_enterprises(self, units: DataFrame) -> DataFrame:
+        """Feed units with ern, from the current p_ENT cell of their link row or minted, and new_ern."""
+        parents = L.current_legal_unit_parents(self.t["link_cells"])
+        return M.assign_ids(M.match_legal_units(units, parents).drop("matched"), self.period)
+
+    def unit_rows(self, chosen: DataFrame) -> DataFrame:
+        """The feed's columns for the units ``chosen`` by id, beside the columns of ``chosen``."""
+        chosen = broadcast_if_few(chosen, "chosen-units")
+        return M.feed_units(self.t["unit_feed"].join(chosen, "id"))
 
     @cached_property
     def units(self) -> DataFrame:
@@ -149,6 +157,13 @@ class PeriodPlan:
         births = M.detect_births(self.ids, self.registered_erns)
         return births
 
+    @cached_property
+    def born(self) -> DataFrame:
+        """(ubrn, id, ern, new_ern) of the units whose enterprise isn't registered."""
+        units = self.members.select("ubrn", "id", "ern", "new_ern")
+        missing = units.where(~F.col("new_ern")).join(self.registered_erns, "ern", "left_anti")
+        return self._shared("born", units.where(F.col("new_ern")).unionByName(missing))
+
     # -- measures --------------------------------------------------------------
     @cached_property
     def measures(self) -> DataFrame:
@@ -184,14 +199,9 @@ class PeriodPlan:
     @cached_property
     def founders(self) -> DataFrame:
         """The founding feed unit of each new enterprise, with its feed columns."""
-        # An unmatched unit founds its own enterprise, so its row stays where it is.
-        unmatched = self.members.where(F.col("new_ern"))
-        matched = self.members.where(~F.col("new_ern"))
-        first_of_missing = (matched.select("ern", "id").join(self.registered_erns, "ern", "left_anti")
-                            .groupBy("ern").agg(F.min("id").alias("id")).select("id"))
-        founding = matched.join(broadcast_if_few(first_of_missing, "founding-units"), "id", "left_semi")
-        return (unmatched.unionByName(founding)
-                .withColumnRenamed("ubrn", "founder_ubrn"))
+        unmatched = self.born.where(F.col("new_ern")).select("ern", "id")
+        first_of_missing = self.born.where(~F.col("new_ern")).groupBy("ern").agg(F.min("id").alias("id"))
+        return self.unit_rows(unmatched.unionByName(first_of_missing)).withColumnRenamed("ubrn", "founder_ubrn")
 
     @cached_property
     def new_enterprises(self) -> DataFrame:
@@ -226,13 +236,11 @@ class PeriodPlan:
 
     @cached_property
     def new_legal_unit_ids(self) -> DataFrame:
-        """(ubrn, ern) of this period's births without a stored row of the same ubrn and ern."""
-        registered = self.registered_erns
-        births = self.ids.where(F.col("new_ern")).unionByName(
-            self.ids.where(~F.col("new_ern")).join(registered, "ern", "left_anti").select(*self.ids.columns))
-        already = self.stored_legal_units.select("ubrn", "ern").distinct()
-        return self._shared("new_legal_unit_ids", births.select("ubrn", "ern").join(
-            already, ["ubrn", "ern"], "left_anti"))
+        """(ubrn, id, ern) of this period's births without a stored row of the same ubrn and ern."""
+        births = self.born.select("ubrn", "id", "ern")
+        already = self.stored_legal_units.select("ubrn", "ern").join(
+            broadcast_if_few(births.select("ubrn"), "born-units"), "ubrn", "left_semi")
+        return self._shared("new_legal_unit_ids", births.join(already, ["ubrn", "ern"], "left_anti"))
 
     @cached_property
     def new_legal_units(self) -> DataFrame:
@@ -242,14 +250,13 @@ class PeriodPlan:
         (same ubrn and ern) gets no new row.  A returning unit keeps its stored
         prn as it is, unless that is blank.
         """
+        born = self.new_legal_unit_ids
         kept = (self.t["legal_unit_register"].where(~is_blank("prn"))
+                .join(broadcast_if_few(born.select("ubrn"), "new-legal-units"), "ubrn", "left_semi")
                 .groupBy("ubrn").agg(F.min("prn").alias("stored_prn")))
-        # The units' wide rows come last: they are shuffled once, or not at all for few births.
-        born = (self.new_legal_unit_ids
-                .join(self.measures.select("ern", "paye_jobs"), "ern", "left")
-                .join(kept, "ubrn", "left"))
-        rows = self.members.drop("id", "ern", "new_ern").join(broadcast_if_few(born, "born-units"), "ubrn")
-        return U.new_legal_units(rows, self.period).select(*LEGAL_UNIT)
+        born = (born.join(self.measures.select("ern", "paye_jobs"), "ern", "left")
+                .join(kept, "ubrn", "left").drop("ubrn"))
+        return U.new_legal_units(self.unit_rows(born), self.period).select(*LEGAL_UNIT)
 
     @cached_property
     def all_legal_units(self) -> DataFrame:
@@ -338,7 +345,7 @@ class PeriodPlan:
             if name in ("all_legal_units", "all_local_units"):
                 self.__dict__[name] = self._shared(name, df)
         self.materialized = True
-        # The units are in the written table of members, so the feed isn't grouped again.
+        # Edges need no more of a unit than the written table of members holds.
         self.__dict__["units"] = self.members.drop("ern", "new_ern")
         return self
 

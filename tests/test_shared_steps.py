@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from regloom.operators import matching as M
 from regloom.plans import cycle as CY
 from regloom.session import run_dir
 from regloom.sources import tables as T
@@ -21,6 +22,28 @@ def test_a_publish_writes_each_unit_table_once(spark):
         assert all(f"/register/{name}/" in f for f in units.inputFiles()), name
 
 
+def test_a_publish_writes_enterprises_once_and_keeps_unit_details_in_the_feed(spark):
+    work = run_dir(spark, "test-narrow-members")
+    t = T.InputTables(spark, sample_dir("sf0.001"))
+    plan = CY.run_period(spark, f"{work}/register", "202406", {n: t[n] for n in CY.DELIVERED}, f"{work}/steps")
+    assert plan.all_enterprises.count() > 0
+    assert all("/register/enterprise/" in f for f in plan.all_enterprises.inputFiles())
+    assert not {"business_name", "address1"} & set(plan.members.columns)
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_unit_references_are_those_of_the_kept_rows(spark, monkeypatch, most):
+    monkeypatch.setattr(T, "MAX_BROADCAST_KEYS", most)
+    feed = spark.createDataFrame(
+        [(1, "b", "x", ["p1"], [1]), (1, "a", "y", ["p2"], [2]), (2, "c", None, None, None),
+         (2, "c", None, None, None), (3, "d", "z", [], [3, 3]), (None, "e", "w", ["p4"], [4])],
+        "id bigint, business_name string, company_no string, paye_refs array<string>, vat_refs array<bigint>")
+    columns = ["ubrn", "id", *M.REFERENCES]
+    found = M.unit_references(feed)
+    assert found.columns == columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, M.feed_units(feed).select(*columns).collect()))
+
+
 def test_a_rerun_reads_its_units_from_written_tables(spark):
     tables = T.InputTables(spark, sample_dir("sf0.001")).as_dict()
     first, second = CY.rerun(spark, tables, "202406", run_dir(spark, "test-rerun"))
